@@ -101,3 +101,23 @@ def pearson_sql(y: str, x: str) -> str:
 
 def day_filter_sql(col: str, day: str) -> str:
     return f"{col} >= CAST(DATE '{day}' AS TIMESTAMP) AND {col} < CAST(DATE '{day}' + INTERVAL 1 DAY AS TIMESTAMP)"
+
+
+def utm_sql(lat: str, lon: str, zone: int = 44) -> tuple[str, str]:
+    """DuckDB expressions for UTM x and y (same Krüger series as the Spark projection)."""
+    import math
+
+    from ..functions import geo
+
+    phi = f"radians({lat})"
+    dlam = f"(radians({lon}) - {math.radians(geo.central_meridian(zone))!r})"
+    t = f"sinh(atanh(sin({phi})) - {geo._E!r} * atanh({geo._E!r} * sin({phi})))"
+    xi = f"atan2({t}, cos({dlam}))"
+    eta = f"atanh(sin({dlam}) / sqrt(1.0 + ({t}) * ({t})))"
+    xs = eta
+    ys = xi
+    for j, a in enumerate(geo._ALPHA, start=1):
+        xs += f" + {a!r} * cos({2 * j} * {xi}) * sinh({2 * j} * {eta})"
+        ys += f" + {a!r} * sin({2 * j} * {xi}) * cosh({2 * j} * {eta})"
+    return (f"({geo.UTM_FALSE_EASTING!r} + {geo._KA!r} * ({xs}))",
+            f"({geo.UTM_FALSE_NORTHING!r} + {geo._KA!r} * ({ys}))")
