@@ -29,10 +29,23 @@ MAX_INLINE_CANDIDATES = 5000
 # ---------------------------------------------------------------- nearest neighbour
 
 def _nearest_expr(cands: Column, x: Column, y: Column) -> Column:
-    """Array of the candidates at minimal planar distance from (x, y), each with ``_d``."""
-    with_d = F.transform(cands, lambda c: c.withField("_d", F.hypot(x - c["_x"], y - c["_y"])))
-    best = F.array_min(F.transform(with_d, lambda c: c["_d"]))
-    return F.filter(with_d, lambda c: c["_d"] == best)
+    """Array of the candidates at minimal planar distance from (x, y), each with ``_d``.
+
+    One pass over the candidates keeps the best distance so far and every candidate tied
+    with it; a null coordinate matches nothing.
+    """
+    none = F.filter(F.transform(cands, lambda c: c.withField("_d", F.lit(0.0))), lambda c: F.lit(False))
+    start = F.struct(F.lit(float("inf")).alias("best"), none.alias("ties"))
+
+    def step(acc, c):
+        d = F.hypot(x - c["_x"], y - c["_y"])
+        cd = c.withField("_d", d)
+        return (F.when(d < acc["best"], F.struct(d.alias("best"), F.array(cd).alias("ties")))
+                .when(d == acc["best"], F.struct(acc["best"].alias("best"),
+                                                  F.concat(acc["ties"], F.array(cd)).alias("ties")))
+                .otherwise(acc))
+
+    return F.aggregate(cands, start, step)["ties"]
 
 
 def _literal_array(rows: list, fields: Sequence[str]) -> Column:
@@ -72,7 +85,6 @@ def _explode_matches(points: DataFrame, matches: Column, payload: Sequence[str],
 
 def _nearest_grid(points: DataFrame, cand: DataFrame, payload: Sequence[str], x: str, y: str,
                   keep_unmatched: bool, cell_m: float | None) -> DataFrame:
-    spark = points.sparkSession
     pts = points.checkpoint(eager=True)
     located = pts.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
     ext = located.agg(F.min(x), F.max(x), F.min(y), F.max(y)).first()
@@ -92,8 +104,8 @@ def _nearest_grid(points: DataFrame, cand: DataFrame, payload: Sequence[str], x:
                   .groupBy("_cx", "_cy").agg(F.collect_list("_c").alias("_cands")))
         probe = pending.select("*", F.floor(F.col(x) / cell).alias("_cx"), F.floor(F.col(y) / cell).alias("_cy"))
         joined = probe.join(blocks, ["_cx", "_cy"], "left").withColumn(
-            "_best", _nearest_expr(F.coalesce(F.col("_cands"), F.array()), F.col(x), F.col(y)))
-        ok = (F.size("_best") > 0) & (F.col("_best")[0]["_d"] < F.lit(cell))
+            "_best", _nearest_expr(F.col("_cands"), F.col(x), F.col(y)))
+        ok = F.coalesce((F.size("_best") > 0) & (F.get(F.col("_best"), 0)["_d"] < F.lit(cell)), F.lit(False))
         last = cell >= span
         done = joined if last else joined.filter(ok)
         settled.append(_explode_matches(done.drop("_cx", "_cy", "_cands"), F.col("_best"), payload, False)
@@ -112,7 +124,6 @@ def _nearest_grid(points: DataFrame, cand: DataFrame, payload: Sequence[str], x:
             *pts.columns, *[F.lit(None).cast(t).alias(p) for p, t in _types(cand, payload)],
             F.lit(None).cast("double").alias("distance_meters"))
         out = out.unionByName(nulls)
-    del spark
     return out
 
 
