@@ -78,7 +78,9 @@ def model_inputs(spark: SparkSession, folder: str):
         scaled, bounds, out = _scaled(spark, folder)
         split = FT.train_test_split(scaled, 0.2, SEED)
         data = scaled.join(split, "ts_second")
-        sink_parquet(data, f"{out}/split")
+        # At most one row per second of the day (86,400), so one file is a bounded size and
+        # lets each of many parallel model fits run as a single task.
+        sink_parquet(data.coalesce(1), f"{out}/split")
         _CACHE[key] = (read_parquet(spark, f"{out}/split"), bounds, out)
     return _CACHE[key]
 
@@ -207,7 +209,7 @@ def grouped_split_evaluation(spark: SparkSession, folder: str, folds: int = 5, s
     hours = rows.select("_hour").distinct().withColumn("_h", F.xxhash64(F.lit(seed), F.col("_hour")))
     ranked = row_index(hours, ["_h", "_hour"], name="_rank")
     fold_of = ranked.select("_hour", (F.col("_rank") % folds).cast("int").alias("fold"))
-    tagged = rows.join(F.broadcast(fold_of), "_hour").checkpoint(eager=True)
+    tagged = rows.join(F.broadcast(fold_of), "_hour").coalesce(1).checkpoint(eager=True)
 
     def one(k: int):
         model = RF.fit_forest(tagged.filter(F.col("fold") != k), num_trees=100, seed=seed)
@@ -229,12 +231,12 @@ def _folds(train: DataFrame, folds: int, seed: int) -> DataFrame:
     return ranked.withColumn("_fold", (F.col("_rank") % folds).cast("int")).drop("_h", "_rank", "_range")
 
 
-def _forest_search(spark: SparkSession, folder: str, settings=None, folds: int = 5, parallelism: int = 8):
+def _forest_search(spark: SparkSession, folder: str, settings=None, folds: int = 5, parallelism: int | None = None):
     key = ("forest_search", folder, id(spark))
     if key in _CACHE:
         return _CACHE[key]
     train, test, bounds, out = _train_test(spark, folder)
-    data = _folds(train, folds, SEED).checkpoint(eager=True).persist()
+    data = _folds(train, folds, SEED).coalesce(1).checkpoint(eager=True).persist()
     settings = settings or RF.grid()
     effective = {}
     for s in settings:
@@ -248,7 +250,7 @@ def _forest_search(spark: SparkSession, folder: str, settings=None, folds: int =
         return (t, d, min_inst), m["r2"] if m and m["r2"] is not None else 0.0
 
     jobs = [(e, k) for e in effective for k in range(folds)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    with ThreadPoolExecutor(max_workers=parallelism or spark.sparkContext.defaultParallelism) as pool:
         scored = list(pool.map(score, jobs))
     mean = {e: float(np.mean([r for ee, r in scored if ee == e])) for e in effective}
     rows = [(t, d, sp, lf, mean[(t, d, max(lf, -(-sp // 2)))]) for e, group in effective.items()
