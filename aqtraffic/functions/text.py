@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..schemas import INDICATORS
-from .timefmt import strip_ws
+from .timefmt import WHITE_SPACE, strip_ws
 
 
 def collapse_ws(c) -> Column:
@@ -21,7 +21,7 @@ def indicator_name(c) -> Column:
     Returns the study's spelling (PM2.5, NO2, Ozone, CO, SO2), or null for anything else.
     """
     col = F.col(c) if isinstance(c, str) else c
-    key = F.lower(F.regexp_replace(col, r"\s+", ""))
+    key = F.lower(F.translate(col, WHITE_SPACE, ""))
     expr = None
     for name in INDICATORS:
         cond = key == F.lit(name.lower())

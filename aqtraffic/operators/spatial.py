@@ -62,9 +62,9 @@ def nearest(points: DataFrame, candidates: DataFrame, payload: Sequence[str], x:
     """
     fields = ["_x", "_y", *payload]
     cand = candidates.select(*fields).filter(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    size = cand.count()
-    if size <= max_inline:
-        rows = cand.collect()
+    # One bounded fetch both sizes the set and, when it is small, brings it to the expression.
+    rows = cand.limit(max_inline + 1).collect()
+    if len(rows) <= max_inline:
         arr = _literal_array(rows, fields) if rows else F.array().cast(
             "array<struct<" + ",".join(f"{f}:{t}" for f, t in _types(cand, fields)) + ",_d:double>>")
         matches = _nearest_expr(arr, F.col(x), F.col(y)) if rows else arr

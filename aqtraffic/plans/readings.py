@@ -66,7 +66,8 @@ def station_pollution_colours(spark: SparkSession, folder: str) -> DataFrame:
           .groupBy("location").agg(F.avg("value").alias("pm25_mean")))
     st = _stations(spark, folder).select("site_name", "latitude", "longitude",
                                          collapse_ws("site_name").alias("_name"))
-    joined = st.join(F.broadcast(pm), st["_name"] == pm["location"], "left")
+    # The station list is the bounded side: broadcast it and keep every station (right join).
+    joined = pm.join(F.broadcast(st), st["_name"] == pm["location"], "right")
     return joined.select("site_name", "latitude", "longitude", "pm25_mean",
                          colour_band("pm25_mean").alias("band"))
 

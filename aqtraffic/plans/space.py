@@ -12,7 +12,8 @@ from ..functions.timefmt import hour_of
 from ..operators import spatial as G
 from ..operators.ingest import ingest_boundaries
 from ..session import new_output_dir
-from ..sources.files import sink_points_wkt
+from ..sources.files import sink_parquet, sink_points_wkt
+from ..sources.tables import read_parquet
 from .common import clean_points, clean_readings, raw
 from .reference_sql import CLEAN_READINGS_CTE, clean_points_cte, pearson_sql, utm_sql, with_ctes
 
@@ -49,10 +50,20 @@ def station_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_nearest_station(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Nearest-station match of every clean point, written as CSV with a WKT point geometry."""
-    matched = station_matches(spark, folder)
     out = out_dir or new_output_dir(spark, "traffic_nearest_station")
-    sink_points_wkt(matched, f"{out}/traffic_site_joined")
-    return matched
+    return _write_matches(spark, station_matches(spark, folder), f"{out}/traffic_site_joined")
+
+
+def _write_matches(spark: SparkSession, matched: DataFrame, path: str) -> DataFrame:
+    """Write matched points once as Parquet, export that as CSV with WKT, and return the Parquet.
+
+    The match is computed a single time; the CSV and the returned rows both come from the
+    written table.
+    """
+    sink_parquet(matched, f"{path}_table")
+    written = read_parquet(spark, f"{path}_table")
+    sink_points_wkt(written, path)
+    return written
 
 
 def _pm25_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,10 +93,8 @@ def pm25_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_nearest_pm25(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The study's nearest-PM2.5 match, written as CSV with a WKT point geometry."""
-    matched = pm25_matches(spark, folder)
     out = out_dir or new_output_dir(spark, "traffic_nearest_pm25")
-    sink_points_wkt(matched, f"{out}/traffic_pm25_joined")
-    return matched
+    return _write_matches(spark, pm25_matches(spark, folder), f"{out}/traffic_pm25_joined")
 
 
 def _position_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,14 +15,16 @@ def _one(spark, rows, schema, expr):
 def test_parse_clock_cases(spark):
     # Made-up camera clock texts, including malformed ones.
     rows = [("09-03-57-305238",), ("\t9-03-57-305238 ",), ("21-05-09-000",), ("23-59-59-999999",),
-            ("24-00-00-000",), ("09-60-00-000",), ("09-03-57-30523",), ("junk",), (None,), ("9-3-57-000",)]
+            ("24-00-00-000",), ("09-60-00-000",), ("09-03-57-30523",), ("junk",), (None,), ("9-3-57-000",),
+            ("+9-03-57-000",), ("9-03-57-+00",), ("9- 3-57-000",), ("9-03-57-000-1",), ("\uff19-03-57-000",),
+            ("-03-57-000",), ("9-03-57-",), ("09-03-61-000",)]
     got = _one(spark, rows, "t string", timefmt.parse_clock("t"))
     base = dt.datetime(1900, 1, 1)
     assert got[0] == base.replace(hour=9, minute=3, second=57, microsecond=305238)
     assert got[1] == got[0]
     assert got[2] == base.replace(hour=21, minute=5, second=9)
     assert got[3] == base.replace(hour=23, minute=59, second=59, microsecond=999999)
-    assert got[4:] == [None] * 6
+    assert got[4:] == [None] * 14
 
 
 def test_parse_reading_time(spark):
