@@ -61,7 +61,12 @@ def readings_on_day(readings: DataFrame, day: str) -> DataFrame:
     return readings.filter(day_range("ts", day))
 
 
-def hour_join(points: DataFrame, day_readings: DataFrame, broadcast_rows: int = 2_000_000,
+# Largest reading side sent to every task: five narrow columns, about 80 bytes a row in
+# memory, so at most about 20 MB per copy.
+HOUR_JOIN_BROADCAST_ROWS = 250_000
+
+
+def hour_join(points: DataFrame, day_readings: DataFrame, broadcast_rows: int = HOUR_JOIN_BROADCAST_ROWS,
               salt: int | None = None) -> DataFrame:
     """Left join of points to readings on hour of day alone: n*max(m, 1) rows per hour.
 
@@ -74,11 +79,10 @@ def hour_join(points: DataFrame, day_readings: DataFrame, broadcast_rows: int =
     left = points.select("source", "line_no", "ts", hour_of("ts").alias("hour"))
     right = day_readings.select(hour_of("ts").alias("hour"), "location", F.col("ts").alias("reading_ts"),
                                 "indicator", "value")
-    size = right.count()
-    if size <= broadcast_rows:
+    if right.limit(broadcast_rows + 1).count() <= broadcast_rows:
         return left.join(F.broadcast(right), "hour", "left").select(
             "source", "line_no", "ts", "hour", "location", "reading_ts", "indicator", "value")
-    n_salt = salt or max(2, min(1024, size // broadcast_rows + 1))
+    n_salt = salt or max(2, min(1024, right.count() // max(broadcast_rows, 1) + 1))
     right_s = right.withColumn("_salt", (F.abs(F.xxhash64("location", "reading_ts", "indicator", "value"))
                                          % n_salt).cast("int"))
     left_s = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salt - 1))))
