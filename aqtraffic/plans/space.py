@@ -10,11 +10,11 @@ from ..functions.stats import pearson, pearson_from_sums
 from ..functions.text import collapse_ws
 from ..functions.timefmt import hour_of
 from ..operators import spatial as G
-from ..operators.ingest import ingest_boundaries
+from ..operators.ingest import ingest_boundaries as region_table
 from ..session import new_output_dir
 from ..sources.files import sink_parquet, sink_points_wkt
 from ..sources.tables import read_parquet
-from .common import clean_points, clean_readings, raw
+from .common import clean_points, clean_readings, raw, stations
 from .reference_sql import CLEAN_READINGS_CTE, clean_points_cte, pearson_sql, utm_sql, with_ctes
 
 STATION_MATCH_COLUMNS = ["source", "line_no", "ts", "latitude", "longitude", "site_name", "station_latitude",
@@ -28,6 +28,16 @@ def _projected_points(spark: SparkSession, folder: str) -> DataFrame:
     return to_utm(pts)
 
 
+def ingest_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations with an id by stored name order, a cleaned name and UTM zone 44 north metres."""
+    return stations(spark, folder)
+
+
+def ingest_boundaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Regions with trimmed names, their multipolygons, part and hole counts and bounding boxes."""
+    return region_table(raw(spark, folder, "boundaries"))
+
+
 def traffic_utm_points(spark: SparkSession, folder: str) -> DataFrame:
     """Clean points with both coordinates, projected to UTM zone 44 north metres."""
     pts = clean_points(spark, folder).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -175,14 +185,14 @@ def _located_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def points_in_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each located point with every region containing it; a point in none gets a null region."""
-    regions = ingest_boundaries(raw(spark, folder, "boundaries"))
+    regions = region_table(raw(spark, folder, "boundaries"))
     pts = _located_points(spark, folder).select("source", "line_no", "latitude", "longitude")
     return G.tag_regions(pts, regions).select("source", "line_no", "region_name")
 
 
 def region_traffic_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Located points inside each region, listing regions with none as 0."""
-    regions = ingest_boundaries(raw(spark, folder, "boundaries"))
+    regions = region_table(raw(spark, folder, "boundaries"))
     pts = _located_points(spark, folder).select("source", "line_no", "latitude", "longitude")
     counts = G.tag_regions(pts, regions, keep_unmatched=False).groupBy("region_name").agg(
         F.count(F.lit(1)).alias("_n"))
@@ -193,7 +203,7 @@ def region_traffic_counts(spark: SparkSession, folder: str) -> DataFrame:
 def region_points(spark: SparkSession, folder: str, name: str = "Riverland") -> DataFrame:
     """Located points inside the one region whose stored name equals ``name`` exactly."""
     chosen = raw(spark, folder, "boundaries").filter(F.col("region_name") == name)
-    regions = ingest_boundaries(chosen)
+    regions = region_table(chosen)
     pts = _located_points(spark, folder).select("source", "line_no", "ts", "latitude", "longitude")
     return G.tag_regions(pts, regions, keep_unmatched=False).select("source", "line_no", "ts", "latitude",
                                                                      "longitude")
@@ -215,6 +225,24 @@ TRAFFIC_UTM_POINTS_SQL = with_ctes(
     query=f"""SELECT c.source, c.line_no, c.latitude, c.longitude, {_PX} AS x, {_PY} AS y FROM clean c
               WHERE c.latitude IS NOT NULL AND c.longitude IS NOT NULL""")
 
+_RX, _RY = utm_sql("latitude", "longitude")
+
+INGEST_STATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY site_name) - 1 AS INTEGER) AS site_id,
+       regexp_replace(trim(site_name, ' \t\n\x0b\f\r'), '\\s+', ' ', 'g') AS site_name,
+       site_name AS raw_name, board, city, latitude, longitude, {_RX} AS x, {_RY} AS y
+FROM stations"""
+
+INGEST_BOUNDARIES_SQL = """
+SELECT trim(region_name, ' \t\n\x0b\f\r') AS region_name, polygons,
+       CAST(len(polygons) AS INTEGER) AS parts,
+       CAST(list_sum(list_transform(polygons, lambda p: greatest(len(p) - 1, 0))) AS INTEGER) AS holes,
+       list_min(list_transform(flatten(flatten(polygons)), lambda v: v[1])) AS min_lon,
+       list_min(list_transform(flatten(flatten(polygons)), lambda v: v[2])) AS min_lat,
+       list_max(list_transform(flatten(flatten(polygons)), lambda v: v[1])) AS max_lon,
+       list_max(list_transform(flatten(flatten(polygons)), lambda v: v[2])) AS max_lat
+FROM boundaries"""
+
 _STATION_MATCH_CTE = f"""pairs AS (
     SELECT c.source, c.line_no, c.ts, c.latitude, c.longitude, s.site_name, s.latitude AS station_latitude,
            s.longitude AS station_longitude, sqrt(({_PX} - {_SX}) ** 2 + ({_PY} - {_SY}) ** 2) AS d

@@ -16,7 +16,7 @@ JOBS = [
     (readings, "ingest_air_readings"), (readings, "readings_coverage"), (readings, "pollutant_trend"),
     (readings, "pollutant_box_stats"), (readings, "aqi_category_counts"), (readings, "station_pollution_colours"),
     (readings, "reading_location_match"),
-    (space, "traffic_utm_points"), (space, "traffic_nearest_station"), (space, "nearest_pm25_summary"),
+    (space, "ingest_stations"), (space, "ingest_boundaries"), (space, "traffic_utm_points"), (space, "traffic_nearest_station"), (space, "nearest_pm25_summary"),
     (space, "distance_pm25_correlation"), (space, "station_mean_distance"), (space, "station_markers"),
     (space, "station_traffic_hourly"), (space, "station_hourly_correlation"), (space, "density_grid"),
     (uploads, "upload_validation_report"), (uploads, "upload_pivot_strict"), (uploads, "merge_uploads"),
@@ -28,3 +28,15 @@ JOBS = [
 def test_job_matches_reference(spark, sf001, module, name):
     df = getattr(module, name)(spark, sf001)
     assert_same_rows(df, duck(sf001), getattr(module, name.upper() + "_SQL"))
+
+
+def test_station_projection_example(spark):
+    """A station at 17.5 N, 78.5 E lands at the published UTM zone 44 north metres."""
+    from aqtraffic.operators.ingest import ingest_stations
+
+    # Made-up station for the test.
+    df = spark.createDataFrame([("  Test   Site ", "board", "city", 17.5, 78.5)],
+                               "site_name string, board string, city string, latitude double, longitude double")
+    row = ingest_stations(df).first()
+    assert row["site_id"] == 0 and row["site_name"] == "Test Site" and row["raw_name"] == "  Test   Site "
+    assert abs(row["x"] - 234538.143) < 1e-3 and abs(row["y"] - 1936611.220) < 1e-3
