@@ -170,10 +170,31 @@ def region_cells(regions: DataFrame, cell_deg: float) -> DataFrame:
         "region_name", "polygons", "min_lon", "min_lat", "max_lon", "max_lat")).alias("_regions"))
 
 
+# Most polygon vertices, summed over all cell rows, sent to every task when tagging points
+# (16 bytes a vertex: about 32 MB per copy).
+MAX_BROADCAST_VERTICES = 2_000_000
+
+
+def cell_vertices(cells: DataFrame) -> int:
+    """Total vertices carried by the cell table, each region counted once per cell it covers."""
+    per_cell = F.aggregate(F.col("_regions"), F.lit(0).cast("long"),
+                           lambda acc, r: acc + F.size(F.flatten(F.flatten(r["polygons"]))))
+    return cells.select(F.sum(per_cell)).first()[0] or 0
+
+
 def tag_regions(points: DataFrame, regions: DataFrame, lon: str = "longitude", lat: str = "latitude",
-                cell_deg: float = 0.05, keep_unmatched: bool = True) -> DataFrame:
-    """Each point with every region containing it (``region_name``); none gives one null row."""
+                cell_deg: float = 0.05, keep_unmatched: bool = True,
+                max_broadcast_vertices: int = MAX_BROADCAST_VERTICES) -> DataFrame:
+    """Each point with every region containing it (``region_name``); none gives one null row.
+
+    A city spans only a few cells, so one cell may hold a large share of all points. The
+    cell table is therefore broadcast when its counted size allows, and the points are never
+    shuffled; a larger table is joined by shuffle, where adaptive execution splits a crowded
+    cell over several tasks.
+    """
     cells = region_cells(regions, cell_deg)
+    if cell_vertices(cells) <= max_broadcast_vertices:
+        cells = F.broadcast(cells)
     px, py = F.col(lon), F.col(lat)
     probe = points.select("*", F.floor(px / cell_deg).alias("_cx"), F.floor(py / cell_deg).alias("_cy"))
     joined = probe.join(cells, ["_cx", "_cy"], "left")

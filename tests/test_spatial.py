@@ -3,6 +3,7 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from aqtraffic.operators import spatial as G
@@ -52,7 +53,8 @@ def _square(x0, y0, x1, y1):
     return [[x0, y0], [x1, y0], [x1, y1], [x0, y1], [x0, y0]]
 
 
-def test_containment_hole_and_parts(spark):
+@pytest.mark.parametrize("max_broadcast_vertices", [G.MAX_BROADCAST_VERTICES, 0])
+def test_containment_hole_and_parts(spark, max_broadcast_vertices):
     regions = [
         ("holed", [[_square(0, 0, 10, 10), _square(4, 4, 6, 6)]]),
         ("two_parts", [[_square(20, 0, 22, 2)], [_square(30, 0, 32, 2)]]),
@@ -64,7 +66,8 @@ def test_containment_hole_and_parts(spark):
     pts = [(1, 1.0, 1.0), (2, 5.0, 5.0), (3, 21.0, 1.0), (4, 31.0, 1.5), (5, 9.0, 9.0), (6, 50.0, 50.0),
            (7, 25.0, 1.0)]
     p = spark.createDataFrame(pts, "pid long, longitude double, latitude double")
-    got = {(r.pid, r.region_name) for r in G.tag_regions(p, reg, cell_deg=3.0).collect()}
+    got = {(r.pid, r.region_name) for r in G.tag_regions(
+        p, reg, cell_deg=3.0, max_broadcast_vertices=max_broadcast_vertices).collect()}
     assert got == {(1, "holed"), (2, None), (3, "two_parts"), (4, "two_parts"), (5, "holed"), (5, "overlap"),
                    (6, None), (7, None)}
 
