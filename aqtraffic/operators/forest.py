@@ -27,6 +27,9 @@ def complete_rows(df: DataFrame, features: Sequence[str] = FEATURES, label: str
     return df.dropna(subset=[*features, label])
 
 
+# Node statistics are bounded by nodes x features x bins, not by rows, so a larger batch of
+# nodes per pass (maxMemoryInMB) and cached node ids cut the passes over the data for deep
+# trees without changing the trees: every feature is considered at every split.
 def forest_pipeline(features: Sequence[str] = FEATURES, label: str = LABEL, num_trees: int = 100,
                     max_depth: int = UNLIMITED_DEPTH, min_split: int = 2, min_leaf: int = 1,
                     seed: int = 42) -> Pipeline:
@@ -36,7 +39,7 @@ def forest_pipeline(features: Sequence[str] = FEATURES, label: str = LABEL, num_
                                numTrees=num_trees, maxDepth=min(max_depth, UNLIMITED_DEPTH),
                                minInstancesPerNode=max(min_leaf, math.ceil(min_split / 2)),
                                featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True, seed=seed,
-                               maxBins=32)
+                               maxBins=32, maxMemoryInMB=1024, cacheNodeIds=True)
     return Pipeline(stages=[assembler, rf])
 
 
