@@ -225,12 +225,12 @@ TRAFFIC_UTM_POINTS_SQL = with_ctes(
     query=f"""SELECT c.source, c.line_no, c.latitude, c.longitude, {_PX} AS x, {_PY} AS y FROM clean c
               WHERE c.latitude IS NOT NULL AND c.longitude IS NOT NULL""")
 
-_RX, _RY = utm_sql("latitude", "longitude")
+_STX, _STY = utm_sql("latitude", "longitude")
 
 INGEST_STATIONS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY site_name) - 1 AS INTEGER) AS site_id,
        regexp_replace(trim(site_name, ' \t\n\x0b\f\r'), '\\s+', ' ', 'g') AS site_name,
-       site_name AS raw_name, board, city, latitude, longitude, {_RX} AS x, {_RY} AS y
+       site_name AS raw_name, board, city, latitude, longitude, {_STX} AS x, {_STY} AS y
 FROM stations"""
 
 INGEST_BOUNDARIES_SQL = """
