@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from ..functions.geo import to_utm
 
 MAX_INLINE_CANDIDATES = 5000
+# Most candidate entries (each candidate appears in the 9 cells around it) sent to every task
+# in the grid match; a few narrow columns each, so tens of megabytes per copy at most.
+MAX_BROADCAST_BLOCK_ENTRIES = 500_000
 
 
 # ---------------------------------------------------------------- nearest neighbour
@@ -54,7 +57,7 @@ def _literal_array(rows: list, fields: Sequence[str]) -> Column:
 
 def nearest(points: DataFrame, candidates: DataFrame, payload: Sequence[str], x: str = "x", y: str = "y",
             keep_unmatched: bool = True, max_inline: int = MAX_INLINE_CANDIDATES,
-            cell_m: float | None = None) -> DataFrame:
+            cell_m: float | None = None, max_broadcast_entries: int = MAX_BROADCAST_BLOCK_ENTRIES) -> DataFrame:
     """Points with every candidate at minimal planar distance (ties all kept) and ``distance_meters``.
 
     ``candidates`` has ``_x``, ``_y`` (metres) and the ``payload`` columns. A point with a null
@@ -69,7 +72,7 @@ def nearest(points: DataFrame, candidates: DataFrame, payload: Sequence[str], x:
             "array<struct<" + ",".join(f"{f}:{t}" for f, t in _types(cand, fields)) + ",_d:double>>")
         matches = _nearest_expr(arr, F.col(x), F.col(y)) if rows else arr
         return _explode_matches(points, matches, payload, keep_unmatched)
-    return _nearest_grid(points, cand, payload, x, y, keep_unmatched, cell_m)
+    return _nearest_grid(points, cand, payload, x, y, keep_unmatched, cell_m, max_broadcast_entries)
 
 
 def _types(df: DataFrame, fields: Sequence[str]):
@@ -84,7 +87,8 @@ def _explode_matches(points: DataFrame, matches: Column, payload: Sequence[str],
 
 
 def _nearest_grid(points: DataFrame, cand: DataFrame, payload: Sequence[str], x: str, y: str,
-                  keep_unmatched: bool, cell_m: float | None) -> DataFrame:
+                  keep_unmatched: bool, cell_m: float | None,
+                  max_broadcast_entries: int = MAX_BROADCAST_BLOCK_ENTRIES) -> DataFrame:
     pts = points.checkpoint(eager=True)
     located = pts.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
     ext = located.agg(F.min(x), F.max(x), F.min(y), F.max(y)).first()
@@ -103,6 +107,10 @@ def _nearest_grid(points: DataFrame, cand: DataFrame, payload: Sequence[str], x:
                           F.struct(*[F.col(f) for f in ["_x", "_y", *payload]]).alias("_c"))
                   .groupBy("_cx", "_cy").agg(F.collect_list("_c").alias("_cands")))
         probe = pending.select("*", F.floor(F.col(x) / cell).alias("_cx"), F.floor(F.col(y) / cell).alias("_cy"))
+        # Broadcast keeps a crowded cell's points spread over their own tasks; a larger block
+        # table is shuffled, and adaptive execution splits crowded cells.
+        if 9 * cext[4] <= max_broadcast_entries:
+            blocks = F.broadcast(blocks)
         joined = probe.join(blocks, ["_cx", "_cy"], "left").withColumn(
             "_best", _nearest_expr(F.col("_cands"), F.col(x), F.col(y)))
         ok = F.coalesce((F.size("_best") > 0) & (F.get(F.col("_best"), 0)["_d"] < F.lit(cell)), F.lit(False))

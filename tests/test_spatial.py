@@ -30,11 +30,12 @@ def _data():
     return points, cands
 
 
-def _run(spark, max_inline, cell_m=None):
+def _run(spark, max_inline, cell_m=None, max_broadcast_entries=G.MAX_BROADCAST_BLOCK_ENTRIES):
     points, cands = _data()
     p = spark.createDataFrame(points, "pid long, x double, y double")
     c = spark.createDataFrame(cands, "name string, _x double, _y double")
-    got = G.nearest(p, c, ["name"], max_inline=max_inline, cell_m=cell_m).collect()
+    got = G.nearest(p, c, ["name"], max_inline=max_inline, cell_m=cell_m,
+                    max_broadcast_entries=max_broadcast_entries).collect()
     return {(r.pid, r.name, None if r.distance_meters is None else round(r.distance_meters, 6)) for r in got}
 
 
@@ -43,9 +44,11 @@ def test_inline_nearest_matches_brute_force(spark):
     assert _run(spark, max_inline=5000) == _brute(points, cands)
 
 
-def test_grid_nearest_matches_brute_force(spark):
+@pytest.mark.parametrize("max_broadcast_entries", [G.MAX_BROADCAST_BLOCK_ENTRIES, 0])
+def test_grid_nearest_matches_brute_force(spark, max_broadcast_entries):
     points, cands = _data()
-    assert _run(spark, max_inline=0, cell_m=150.0) == _brute(points, cands)
+    got = _run(spark, max_inline=0, cell_m=150.0, max_broadcast_entries=max_broadcast_entries)
+    assert got == _brute(points, cands)
 
 
 def _square(x0, y0, x1, y1):
