@@ -97,10 +97,19 @@ def readings_quarantine(readings: DataFrame) -> DataFrame:
 
 
 def reading_conflicts(clean: DataFrame) -> DataFrame:
-    """Keys (location, ts, indicator) holding more than one distinct row, with their values."""
-    return (clean.groupBy("location", "ts", "indicator")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sort_array(F.collect_set("value")).alias("values"))
-            .filter(F.col("rows") > 1))
+    """Keys (location, ts, indicator) holding more than one distinct row, one row per key and value.
+
+    Each row gives the value, its copies, and the key's ``rows`` and ``distinct_values``. The
+    report is long rather than one array per key, so a key with very many corrections is
+    streamed as rows and never gathered into one value; both counts come from grouped
+    aggregates with map-side combining.
+    """
+    key = ["location", "ts", "indicator"]
+    per_value = clean.groupBy(*key, "value").agg(F.count(F.lit(1)).alias("copies"))
+    per_key = (per_value.groupBy(*key).agg(F.sum("copies").alias("rows"),
+                                           F.count(F.lit(1)).alias("distinct_values"))
+               .filter(F.col("rows") > 1))
+    return per_value.join(per_key, key).select(*key, "value", "copies", "rows", "distinct_values")
 
 
 def readings_coverage(clean: DataFrame) -> DataFrame:
