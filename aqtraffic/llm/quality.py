@@ -25,7 +25,8 @@ from .words import blocks, covered, hash_ranges, mix, owners, runs, window_hashe
 #: Characters that mark tables, markup and debris rather than prose.
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
-SIGNALS = ["symbol_share", "dup_line_share", "repeat_share", "word_length"]
+#: Signals with the least distance that counts as unusual, where a group's texts hardly differ.
+SIGNALS = {"symbol_share": 0.1, "dup_line_share": 0.1, "repeat_share": 0.1, "word_length": 1.0}
 _IS_SYMBOL = np.isin(np.arange(256), [ord(c) for c in SYMBOLS])
 
 
@@ -96,8 +97,8 @@ def with_signals(counts: DataFrame) -> DataFrame:
 def limits(signals: DataFrame, reach: float = 3.0, least_rows: int = 200) -> DataFrame:
     """The highest usual value of each signal per ``lang`` and ``source``.
 
-    The limit is the upper quartile plus ``reach`` times its distance from the median, with a
-    tenth of a unit as the least distance. Sketches are merged per language for groups of
+    The limit is the upper quartile plus ``reach`` times its distance from the median, or
+    the least distance of ``SIGNALS``. Sketches are merged per language for groups of
     fewer than ``least_rows`` documents.
     """
     sketches = signals.groupBy("lang", "source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(s).alias(s) for s in SIGNALS))
@@ -107,7 +108,7 @@ def limits(signals: DataFrame, reach: float = 3.0, least_rows: int = 200) -> Dat
     def limit(signal: str):
         sketch = F.when(F.col("n") >= least_rows, F.col(signal)).otherwise(F.col(f"lang_{signal}"))
         middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return (high + reach * F.greatest(high - middle, F.lit(0.1))).alias(f"most_{signal}")
+        return (high + reach * F.greatest(high - middle, F.lit(SIGNALS[signal]))).alias(f"most_{signal}")
 
     return both.select(F.col("lang").alias("in_lang"), F.col("source").alias("in_source"), *map(limit, SIGNALS))
 
