@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,9 @@ from .tables import partitions
 from .words import mix
 
 ASKED = "bucket int, settled boolean, keys binary, ids binary, starts binary"
-FOUND = "id long, starts binary"
+SENT = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_()), ("keys", pa.binary()), ("ids", pa.binary()), ("starts", pa.binary())])
+#: ``places``: begin and end of each range of consecutive starts, as 32-bit numbers.
+FOUND = "id long, places binary"
 
 
 def rows_of(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
@@ -65,7 +68,7 @@ def _sent(buckets: np.ndarray, settled: bool, keys: np.ndarray, ids: np.ndarray,
 
 
 def occurring_again(texts: DataFrame, places: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]], first_stays: bool = False) -> DataFrame:
-    """``id`` and packed ``starts`` of the places whose key occurs elsewhere too, in several rows an id.
+    """``id`` and ``places`` whose key occurs elsewhere too, one row an id.
 
     ``places`` gives keys, ids and starts for parts of a batch.
     """
@@ -81,32 +84,43 @@ def occurring_again(texts: DataFrame, places: Callable[[pa.RecordBatch], Iterato
                     yield _sent(mix(ids[again].view(np.uint64)) % np.uint64(buckets), True, keys[:0], ids[again], starts[again])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), pa.schema([("bucket", pa.int32()), ("settled", pa.bool_()), ("keys", pa.binary()), ("ids", pa.binary()), ("starts", pa.binary())]))
+        table = pa.Table.from_batches(list(batches), SENT)
         known = table.filter(table.column("settled"))
-        open_ = table.filter(pa.compute.invert(table.column("settled")))
+        open_ = table.filter(pc.invert(table.column("settled")))
         ids, starts = numbers(open_.column("ids"), np.int64), numbers(open_.column("starts"), np.int32)
         again, _ = judge(numbers(open_.column("keys"), np.uint64), ids, starts, first_stays)
         ids = np.concatenate([ids[again], numbers(known.column("ids"), np.int64)])
         starts = np.concatenate([starts[again], numbers(known.column("starts"), np.int32)])
-        order = np.argsort(ids, kind="stable")
-        names, firsts = np.unique(ids[order], return_index=True)
+        if len(ids):
+            yield _sent(mix(ids.view(np.uint64)) % np.uint64(buckets), True, np.empty(0, np.uint64), ids, starts)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches), SENT)
+        ids, starts = numbers(table.column("ids"), np.int64), numbers(table.column("starts"), np.int32)
+        order = np.lexsort((starts, ids))
+        ids, starts = ids[order], starts[order]
+        begins = np.ones(len(ids), bool)
+        begins[1:] = (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + 1)
+        begins = np.flatnonzero(begins)
+        lasts = starts[np.append(begins[1:], len(ids))[: len(begins)] - 1]
+        pairs = np.stack([starts[begins], lasts + 1], axis=1).astype(np.int32)
+        names, firsts = np.unique(ids[begins], return_index=True)
         for at in range(0, len(names), 10_000):
-            part = np.append(firsts, len(order))[at: at + 10_001]
-            yield pa.RecordBatch.from_arrays([pa.array(names[at: at + 10_000]), rows_of(starts[order][part[0]: part[-1]], part - part[0])], ["id", "starts"])
+            part = np.append(firsts, len(begins))[at: at + 10_001]
+            yield pa.RecordBatch.from_arrays([pa.array(names[at: at + 10_000]), rows_of(pairs[part[0]: part[-1]].ravel(), 2 * (part - part[0]))], ["id", "places"])
 
-    return texts.mapInArrow(ask, ASKED).repartitionById(buckets, F.col("bucket")).mapInArrow(answer, FOUND)
+    asked = texts.mapInArrow(ask, ASKED).repartitionById(buckets, F.col("bucket"))
+    return asked.mapInArrow(answer, ASKED).repartitionById(buckets, F.col("bucket")).mapInArrow(gather, FOUND)
 
 
 def with_places(texts: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
-    """``id``, ``text`` and ``starts``, a list of packed arrays, for texts with places (``left``: for all)."""
-    by_id = found.groupBy(F.col("id").alias("found_id")).agg(F.collect_list("starts").alias("starts"))
-    return texts.join(by_id, F.col("id") == F.col("found_id"), how).select("id", "text", "starts")
-
-
-def places_of(batch: pa.RecordBatch, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts of rows ``first`` to ``last``, and for each the row's index from ``first`` on."""
-    lists = batch.column("starts").slice(first, last - first)
-    flat = lists.flatten()
-    per_list = np.diff(np.append(0, np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False))))
-    sizes = pa.compute.binary_length(flat).to_numpy(zero_copy_only=False).astype(np.int64) // 4
-    return numbers(flat, np.int32).astype(np.int64), np.repeat(np.repeat(np.arange(last - first), per_list), sizes)
+    """``id``, ``text`` and ``places`` of the texts that have places (``left``: of all)."""
+    return texts.join(found.withColumnRenamed("id", "found_id"), F.col("id") == F.col("found_id"), how).select("id", "text", "places")
+
+
+def ranges_of(batch: pa.RecordBatch, first: int, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin and end of each range of places in rows ``first`` to ``last``, and its row's index from ``first`` on."""
+    packed = batch.column("places").slice(first, last - first)
+    sizes = pc.fill_null(pc.binary_length(packed), 0).to_numpy(zero_copy_only=False) // 8
+    pairs = numbers(packed, np.int32).astype(np.int64).reshape(-1, 2)
+    return pairs[:, 0], pairs[:, 1], np.repeat(np.arange(last - first), sizes)

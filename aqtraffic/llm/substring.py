@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .packed import occurring_again, places_of, with_places
+from .packed import occurring_again, ranges_of, with_places
 from .tables import id_and_text, id_back, read
 from .words import blocks, covered, hash_ranges, spread, window_hashes, words
 
@@ -77,12 +77,13 @@ def _next_level(window: int, length: int, longer: int):
         for first, last, data, bounds in blocks(batch):
             starts, ends, firsts = words(data, bounds)
             hashes = window_hashes(hash_ranges(data, starts, ends), longer)
-            found, row = places_of(batch, first, last)
-            at = found + firsts[row]
+            begin, end, row = ranges_of(batch, first, last)
+            begin, end, more = begin + firsts[row], end + firsts[row], longer - length
             if longer == window:
-                at, row = spread(at - (longer - length), at + 1), np.repeat(row, longer - length + 1)
+                at, row = spread(begin - more, end), np.repeat(row, end - begin + more)
             else:
-                at, row = np.concatenate([at, at - (longer - length)]), np.concatenate([row, row])
+                at, row = spread(begin, end), np.repeat(row, end - begin)
+                at, row = np.concatenate([at, at - more]), np.concatenate([row, row])
             fits = (at >= firsts[row]) & (at + longer <= firsts[row + 1])
             at, once = np.unique(at[fits], return_index=True)
             row = row[fits][once]
@@ -96,7 +97,7 @@ def lengths(window: int) -> list[int]:
 
 
 def repeated_windows(texts: DataFrame, window: int = 20) -> DataFrame:
-    """``id`` and packed ``starts`` (in words) of the windows whose words start earlier too; several rows an id."""
+    """``id`` and ``places`` (in words) of the windows whose words start earlier too."""
     levels = lengths(window)
     if len(levels) == 1:
         return occurring_again(texts, _first_level(window, window), first_stays=True)
@@ -118,8 +119,8 @@ def without_repeats(documents: DataFrame, window: int = 20, one_space: bool = Fa
         for batch in batches:
             for first, last, data, bounds in blocks(batch):
                 starts, ends, firsts = words(data, bounds)
-                found, row = places_of(batch, first, last)
-                gone = covered(found + firsts[row], window, len(starts))
+                begin, end, row = ranges_of(batch, first, last)
+                gone = covered(spread(begin + firsts[row], end + firsts[row]), window, len(starts))
                 removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[firsts])
                 raw, kept = data.tobytes(), []
                 for k in range(last - first):
