@@ -94,6 +94,19 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """For each position the hash of the ``length`` bytes from there on (``length`` below ``LONG_RANGE``)."""
+    count = max(0, len(data) - length + 1)
+    out = np.empty(count, np.uint64)
+    for at in range(0, count, SPAN - length):
+        part = data[at: at + SPAN]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[part] * _POWERS[: len(part)], out=sums[1:])
+        n = min(SPAN - length, count - at)
+        out[at: at + n] = (sums[length: length + n] - sums[:n]) * _INVERSES[:n]
+    return mix(out)
+
+
 def owners(firsts: np.ndarray) -> np.ndarray:
     """For each item the index of its text, given each text's first item and the total."""
     return np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
