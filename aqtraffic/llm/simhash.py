@@ -141,9 +141,9 @@ def links(classes: DataFrame, distance: int = 2, segments: int = 5, crowd: int =
         rows = rows.unionByName(more)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not len(table):
+        if not (found := list(batches)):
             return
+        table = pa.Table.from_batches(found)
         start, place, key, prints = (table.column(n).to_numpy() for n in ("start", "place", "key", "fingerprint"))
         a, b = _pairs(start.astype(np.int64), mix(key.view(np.uint64) ^ mix(place.astype(np.uint64))), prints.view(np.uint64), distance, segments)
         yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
