@@ -140,7 +140,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, training: Column | None =
     texts = id_and_text(documents)
     # the condition on both sides, so that other texts need not be shuffled
     of_interest = texts if training is None else texts.where(training)
-    families, words = word_counts(of_interest.join(marks, "id"))
+    families, words = word_counts(of_interest.join(marks.hint("merge"), "id"))
     if not families[0].any() or not families[1].any():
         return texts.select("id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     found = kept(levels(texts, families, words), "toxic-levels")
