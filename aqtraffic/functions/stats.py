@@ -24,9 +24,13 @@ def pair_count(y, x) -> Column:
 
 
 def pearson_from_sums(n, sx, sy, sxx, syy, sxy) -> Column:
-    """Pearson r from raw sums of a weighted fan-out; null below two pairs or at zero variance."""
+    """Pearson r from raw sums of a weighted fan-out; null below two pairs or at zero variance.
+
+    A variance within the rounding of the sums it is the difference of counts as zero.
+    """
+    rounding = F.lit(1e-13)
     cov = n * sxy - sx * sy
     vx = n * sxx - sx * sx
     vy = n * syy - sy * sy
     r = F.try_divide(cov, F.sqrt(vx * vy))
-    return F.when((n >= 2) & (vx > 0) & (vy > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+    return F.when((n >= 2) & (vx > rounding * n * sxx) & (vy > rounding * n * syy), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))

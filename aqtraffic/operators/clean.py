@@ -38,16 +38,14 @@ def folder_columns(typed: DataFrame, split: str) -> DataFrame:
 
 
 def check_folder_columns(typed: DataFrame, split: str) -> DataFrame:
-    """Raise if folders of one split carry different columns; returns the per-folder listing.
+    """Raise if the table lacks a column that frames are delivered with; returns the per-folder listing.
 
-    This is the per-file column check of a folder-by-folder load, over one stacked table.
+    A folder whose column holds nothing but nulls still has that column: its values are filled
+    from earlier rows like any other null.
     """
-    listing = folder_columns(typed, split)
-    variants = listing.select("columns").distinct().limit(2).collect()
-    if len(variants) > 1:
-        raise ValueError(f"folders of split {split!r} carry different columns: "
-                         f"{[r['columns'] for r in variants]}")
-    return listing
+    if missing := [c for c in FRAME_VALUE_COLUMNS if c not in typed.columns]:
+        raise ValueError(f"folders of split {split!r} lack the columns {missing}")
+    return folder_columns(typed, split)
 
 
 def fill_report(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -117,22 +117,21 @@ def joined_hourly_stats(points: DataFrame, readings: DataFrame) -> DataFrame:
     """Per hour and pollutant over the full hour join, without building it.
 
     ``mean_value`` is the hour's mean for the pollutant; ``count_sum`` is the sum of the
-    carried counts n*m over that pollutant's joined rows, n*n*m*m_i, computed exactly in
-    decimal and returned as a double.
+    carried counts n*m over that pollutant's joined rows, n*n*m*m_i, as a double: at billions of
+    points an hour the product has more digits than a decimal holds.
     """
     n = traffic_hourly(points).withColumnRenamed("traffic_count", "n")
     per_ind = readings.groupBy(hour_of("ts").alias("hour"), "indicator").agg(
         F.avg("value").alias("mean_value"), F.count(F.lit(1)).alias("m_i"))
     m = per_ind.groupBy("hour").agg(F.sum("m_i").alias("m"))
-    dec = "decimal(38,0)"
     out = per_ind.join(m, "hour").join(n, "hour")
-    count_sum = (F.col("n").cast(dec) * F.col("n").cast(dec) * F.col("m").cast(dec) * F.col("m_i").cast(dec))
-    return out.select("hour", "indicator", "mean_value", count_sum.cast("double").alias("count_sum"))
+    count_sum = F.col("n").cast("double") * F.col("n") * F.col("m") * F.col("m_i")
+    return out.select("hour", "indicator", "mean_value", count_sum.alias("count_sum"))
 
 
 def joined_hourly_total(stats: DataFrame) -> DataFrame:
     """Per hour, the summed counts of all pollutants: (n*m)^2."""
-    return stats.groupBy("hour").agg(F.sum(F.col("count_sum").cast("decimal(38,0)")).cast("double").alias("total"))
+    return stats.groupBy("hour").agg(F.sum("count_sum").alias("total"))
 
 
 def joined_correlation(stats: DataFrame, totals: DataFrame) -> DataFrame:

@@ -81,3 +81,14 @@ def test_pearson_edges(spark):
 def test_to_second(spark):
     df = spark.createDataFrame([(dt.datetime(1900, 1, 1, 9, 0, 6, 999999),)], "t timestamp_ntz")
     assert df.select(timefmt.to_second(F.col("t"))).first()[0] == dt.datetime(1900, 1, 1, 9, 0, 6)
+
+
+def test_correlation_from_sums_is_null_on_a_constant_column(spark):
+    from pyspark.sql import functions as F
+
+    from aqtraffic.functions.stats import pearson_from_sums
+
+    rows = spark.createDataFrame([(0.1, float(i)) for i in range(10)], "x double, y double")
+    sums = rows.agg(F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
+                    F.sum(F.col("y") * F.col("y")).alias("syy"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
+    assert sums.select(pearson_from_sums(*map(F.col, ("n", "sx", "sy", "sxx", "syy", "sxy")))).first()[0] is None
