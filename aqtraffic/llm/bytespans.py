@@ -35,7 +35,7 @@ from .tables import id_and_text, id_back, partitions, read
 from .words import blocks, mix, rolling_hashes, spread
 
 #: Bytes of context that are sorted as one shard, and about how many are merged together.
-SHARD, TOGETHER = 1 << 19, 1 << 21
+SHARD, TOGETHER = 1 << 20, 1 << 21
 CONTEXT = "bucket int, key long, id long, first int, count int, several boolean, context binary"
 END = np.uint64(0)
 
@@ -145,7 +145,8 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray, counts: np.ndarray, se
     while len(shards) > 1:
         merged = []
         for (a, at_a), (b, at_b) in zip(shards[::2], shards[1::2]):
-            from_b, shared = merge(a, b)
+            # the last merge need only tell windows apart, which are two symbols; earlier ones need the full order
+            from_b, shared = merge(a, b, 2 if len(shards) == 2 else 5)
             symbols, at = np.empty(len(from_b), np.uint64), np.empty(len(from_b), np.int64)
             symbols[~from_b], symbols[from_b], at[~from_b], at[from_b] = a, b, at_a, at_b
             merged.append((symbols, at))
