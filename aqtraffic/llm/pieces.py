@@ -278,7 +278,7 @@ def encoded(documents: DataFrame, file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = pieces(file)
         for batch in batches:
-            for first, last, data, bounds in blocks(batch):
+            for first, last, data, bounds in blocks(batch, limit=1 << 20):
                 raw = data.tobytes()
                 ids, firsts = model.encode([raw[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())])
                 wide = ids.astype("<u4")
