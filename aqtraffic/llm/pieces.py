@@ -33,7 +33,7 @@ from .words import blocks, hash_ranges, spread
 
 SPACE = "▁"
 LONG = 128
-SLOTS = 1 << 22
+SLOTS = 1 << 21
 MOST_IDS = 1 << 24
 #: Codes of characters in sort keys: 0 ends a unit, ``OTHER`` has no piece, ``LAST`` is above all.
 OTHER, LAST = 0xFFFE, 0xFFFF
@@ -272,13 +272,13 @@ def pieces(file: str) -> Pieces:
     return Pieces(file)
 
 
-def encoded(documents: DataFrame, file: str) -> DataFrame:
-    """``id``, ``pieces`` (ids as packed 32-bit numbers) and ``decoded``, the text they stand for."""
+def encoding(file: str):
+    """A function of batches of ``id`` and ``text`` that gives ``id``, ``pieces`` and ``decoded``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = pieces(file)
         for batch in batches:
-            for first, last, data, bounds in blocks(batch, limit=1 << 20):
+            for first, last, data, bounds in blocks(batch, limit=1 << 19):
                 raw = data.tobytes()
                 ids, firsts = model.encode([raw[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())])
                 wide = ids.astype("<u4")
@@ -286,18 +286,25 @@ def encoded(documents: DataFrame, file: str) -> DataFrame:
                     [batch.column("id").slice(first, last - first), pa.array([wide[a:b].tobytes() for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist())], pa.binary()), pa.array(model.decode(ids, firsts), pa.binary())],
                     ["id", "pieces", "decoded"])
 
-    return id_and_text(documents).mapInArrow(run, "id long, pieces binary, decoded binary")
+    return run
+
+
+def encoded(documents: DataFrame, file: str) -> DataFrame:
+    """``id``, ``pieces`` (ids as packed 32-bit numbers) and ``decoded``, the text they stand for."""
+    return id_and_text(documents).mapInArrow(encoding(file), "id long, pieces binary, decoded binary")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """For all ``documents``: how many pieces, a checksum of their ids, and length and checksum of the text decoded from them."""
 
+    encode = encoding(default_file())
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in encode(batches):  # in the same Python worker, which saves the memory of a second one
             ids, texts = ([v.as_buffer() for v in b.column(c)] for c in ("pieces", "decoded"))
             yield pa.RecordBatch.from_arrays(
                 [b.column("id"), *(pa.array(v, pa.int64()) for v in ([len(x) // 4 for x in ids], [zlib.crc32(x) for x in ids], [len(x) for x in texts], [zlib.crc32(x) for x in texts]))],
                 ["id", "n_pieces", "ids_crc32", "decoded_bytes", "decoded_crc32"])
 
-    found = encoded(read(spark, folder, "documents"), default_file()).mapInArrow(digest, "id long, n_pieces long, ids_crc32 long, decoded_bytes long, decoded_crc32 long")
+    found = id_and_text(read(spark, folder, "documents")).mapInArrow(digest, "id long, n_pieces long, ids_crc32 long, decoded_bytes long, decoded_crc32 long")
     return found.select(id_back().alias("doc_id"), "n_pieces", "ids_crc32", "decoded_bytes", "decoded_crc32")
