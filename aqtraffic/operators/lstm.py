@@ -84,61 +84,68 @@ def init_weights(cfg: LstmConfig, seed: int) -> np.ndarray:
 
 # ---------------------------------------------------------------- kernel
 
-def _sig(z):
-    return 1.0 / (1.0 + np.exp(-z))
-
-
 def _lstm_forward(x, W, R, b):
-    n, steps, _ = x.shape
+    """Hidden states of every step for ``x`` (steps, rows, channels), with what the backward pass needs.
+
+    A sigmoid is (1 + tanh(z / 2)) / 2, so one tanh call serves all four gates of a step.
+    """
+    steps, n, channels = x.shape
     u = R.shape[0]
-    h = np.zeros((n, u))
-    c = np.zeros((n, u))
-    outs, cache = [], []
-    xw = (x.reshape(n * steps, -1) @ W).reshape(n, steps, -1) + b
+    gates = (x.reshape(steps * n, channels) @ W + b).reshape(steps, n, 4 * u)
+    h = np.zeros((steps + 1, n, u), x.dtype)
+    c = np.zeros((steps + 1, n, u), x.dtype)
+    tc = np.empty((steps, n, u), x.dtype)
     for t in range(steps):
-        z = xw[:, t] + h @ R
-        i, f, g, o = _sig(z[:, :u]), _sig(z[:, u:2 * u]), np.tanh(z[:, 2 * u:3 * u]), _sig(z[:, 3 * u:])
-        c_new = f * c + i * g
-        tc = np.tanh(c_new)
-        cache.append((x[:, t], h, c, i, f, g, o, tc))
-        h, c = o * tc, c_new
-        outs.append(h)
-    return np.stack(outs, axis=1), cache
-
-
-def _lstm_backward(dh_all, cache, W, R):
-    n, steps, u = dh_all.shape
-    dR = np.zeros_like(R)
-    dzs = np.zeros((n, steps, R.shape[1]))
-    xs = np.zeros((n, steps, W.shape[0]))
-    dh_next, dc_next = np.zeros((n, u)), np.zeros((n, u))
+        z = gates[t]
+        z += h[t] @ R
+        sigmoids = (z[:, :2 * u], z[:, 3 * u:])
+        for part in sigmoids:
+            part *= 0.5
+        np.tanh(z, out=z)
+        for part in sigmoids:
+            part *= 0.5
+            part += 0.5
+        i, f, g, o = (z[:, k * u:(k + 1) * u] for k in range(4))
+        c[t + 1] = f * c[t] + i * g
+        np.tanh(c[t + 1], out=tc[t])
+        h[t + 1] = o * tc[t]
+    return h[1:], (x, gates, h, c, tc)
+
+
+def _lstm_backward(dh_all, cache, R):
+    """Gradients of the gate inputs per step and row, and of W, R and b."""
+    x, gates, h, c, tc = cache
+    steps, n, u = dh_all.shape
+    dz = np.empty_like(gates)
+    dh_next = dc_next = 0.0
     for t in reversed(range(steps)):
-        x, h_prev, c_prev, i, f, g, o, tc = cache[t]
-        dh = dh_all[:, t] + dh_next
-        do = dh * tc
-        dc = dh * o * (1.0 - tc * tc) + dc_next
-        dz = np.concatenate([dc * g * i * (1 - i), dc * c_prev * f * (1 - f), dc * i * (1 - g * g),
-                             do * o * (1 - o)], axis=1)
-        dzs[:, t] = dz
-        xs[:, t] = x
-        dR += h_prev.T @ dz
-        dh_next = dz @ R.T
+        i, f, g, o = (gates[t][:, k * u:(k + 1) * u] for k in range(4))
+        dh = dh_all[t] + dh_next
+        dc = dh * o * (1.0 - tc[t] * tc[t]) + dc_next
+        dz[t, :, :u] = dc * g * i * (1.0 - i)
+        dz[t, :, u:2 * u] = dc * c[t] * f * (1.0 - f)
+        dz[t, :, 2 * u:3 * u] = dc * i * (1.0 - g * g)
+        dz[t, :, 3 * u:] = dh * tc[t] * o * (1.0 - o)
+        dh_next = dz[t] @ R.T
         dc_next = dc * f
-    flat_dz = dzs.reshape(n * steps, -1)
-    dW = xs.reshape(n * steps, -1).T @ flat_dz
-    dx = (flat_dz @ W.T).reshape(n, steps, -1)
-    return dx, dW, dR, flat_dz.sum(axis=0)
+    flat = dz.reshape(steps * n, 4 * u)
+    dW = x.reshape(steps * n, -1).T @ flat
+    dR = h[:-1].reshape(steps * n, u).T @ flat
+    return flat, dW, dR, flat.sum(axis=0)
+
+
+def _dropout(shape, rate: float, dtype, rng: np.random.Generator):
+    return (rng.random(shape, dtype=dtype) >= rate).astype(dtype) * dtype.type(1.0 / (1.0 - rate))
 
 
 def forward(vec: np.ndarray, cfg: LstmConfig, x: np.ndarray, rng: np.random.Generator | None = None):
     """Predictions for ``x`` (rows, steps, channels); dropout is applied only when ``rng`` is given."""
     p = unpack(vec, cfg)
-    h1, cache1 = _lstm_forward(x, p["W1"], p["R1"], p["b1"])
-    m1 = ((rng.random(h1.shape) >= cfg.dropout1) / (1.0 - cfg.dropout1)) if rng is not None else 1.0
-    h1d = h1 * m1
-    h2, cache2 = _lstm_forward(h1d, p["W2"], p["R2"], p["b2"])
-    last = h2[:, -1]
-    m2 = ((rng.random(last.shape) >= cfg.dropout2) / (1.0 - cfg.dropout2)) if rng is not None else 1.0
+    h1, cache1 = _lstm_forward(np.ascontiguousarray(x.swapaxes(0, 1)), p["W1"], p["R1"], p["b1"])
+    m1 = _dropout(h1.shape, cfg.dropout1, x.dtype, rng) if rng is not None else 1.0
+    h2, cache2 = _lstm_forward(h1 * m1, p["W2"], p["R2"], p["b2"])
+    last = h2[-1]
+    m2 = _dropout(last.shape, cfg.dropout2, x.dtype, rng) if rng is not None else 1.0
     lastd = last * m2
     a = lastd @ p["D1"] + p["c1"]
     act = np.maximum(a, 0.0) if cfg.dense_activation == "relu" else a
@@ -160,15 +167,17 @@ def loss_and_grad(vec: np.ndarray, cfg: LstmConfig, x: np.ndarray, target: np.nd
     g["D1"] = lastd.T @ da
     g["c1"] = da.sum(axis=0)
     dlast = (da @ p["D1"].T) * m2
-    dh2 = np.zeros(h2_shape)
-    dh2[:, -1] = dlast
-    dh1d, g["W2"], g["R2"], g["b2"] = _lstm_backward(dh2, cache2, p["W2"], p["R2"])
-    _, g["W1"], g["R1"], g["b1"] = _lstm_backward(dh1d * m1, cache1, p["W1"], p["R1"])
+    dh2 = np.zeros(h2_shape, x.dtype)
+    dh2[-1] = dlast
+    dz2, g["W2"], g["R2"], g["b2"] = _lstm_backward(dh2, cache2, p["R2"])
+    dh1 = (dz2 @ p["W2"].T).reshape(cfg.steps, n, cfg.units1) * m1
+    _, g["W1"], g["R1"], g["b1"] = _lstm_backward(dh1, cache1, p["R1"])
     return loss, pack(g, cfg)
 
 
 def local_epoch(vec, m, v, step, cfg: LstmConfig, x, target, seed: int):
-    """One pass of shuffled mini-batches with Adam; returns weights, moments, step and loss sum."""
+    """One pass of shuffled mini-batches with Adam, which updates the weights and moments given;
+    returns them with the step and loss sum."""
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(target))
     b1, b2, eps = 0.9, 0.999, 1e-7
@@ -178,19 +187,23 @@ def local_epoch(vec, m, v, step, cfg: LstmConfig, x, target, seed: int):
         loss, grad = loss_and_grad(vec, cfg, x[idx], target[idx], rng)
         loss_sum += loss * len(idx)
         step += 1
-        m = b1 * m + (1 - b1) * grad
-        v = b2 * v + (1 - b2) * grad * grad
-        mhat = m / (1 - b1 ** step)
-        vhat = v / (1 - b2 ** step)
-        vec = vec - cfg.learning_rate * mhat / (np.sqrt(vhat) + eps)
+        m += (1 - b1) * (grad - m)
+        v += (1 - b2) * (grad * grad - v)
+        scale = np.sqrt(v / (1 - b2 ** step))
+        scale += eps
+        vec -= (cfg.learning_rate / (1 - b1 ** step)) * m / scale
     return vec, m, v, step, loss_sum
 
 
 # ---------------------------------------------------------------- Spark side
 
+#: Inputs are scaled to 0-1, so single precision is enough and halves the time of a batch.
+PRECISION = np.float32
+
+
 def _arrays(pdf: pd.DataFrame, cfg: LstmConfig):
-    x = np.stack(pdf["x"].to_numpy()).astype(np.float64).reshape(len(pdf), cfg.steps, cfg.channels)
-    return x, pdf["label"].to_numpy(dtype=np.float64)
+    x = np.stack(pdf["x"].to_numpy()).astype(PRECISION).reshape(len(pdf), cfg.steps, cfg.channels)
+    return x, pdf["label"].to_numpy(dtype=PRECISION)
 
 
 def shard_rows(train: DataFrame, valid: DataFrame, shards: int, seed: int = 42, key: str = "ts_second") -> DataFrame:
@@ -261,7 +274,7 @@ def average(rows: list, trial: int) -> tuple:
     total = sum(r["n"] for r in mine)
 
     def avg(field):
-        return sum(np.frombuffer(r[field]) * (r["n"] / total) for r in mine)
+        return sum(np.frombuffer(r[field], PRECISION) * (r["n"] / total) for r in mine)
 
     return (avg("weights"), avg("m"), avg("v"), max(r["step"] for r in mine)), sum(r["loss"] for r in mine) / total
 
@@ -277,7 +290,7 @@ def predict(df: DataFrame, weights: dict[int, np.ndarray], configs: dict[int, Ls
     """Predictions of each trial's weights for every row: (trial, key, actual, predicted)."""
     sc = df.sparkSession.sparkContext
     _single_threaded_workers(sc)
-    bc = sc.broadcast({t: (configs[t], np.asarray(w)) for t, w in weights.items()})
+    bc = sc.broadcast({t: (configs[t], np.asarray(w, PRECISION)) for t, w in weights.items()})
     flat = df.select(key, F.flatten("x").alias("x"), "label")
     key_type = df.schema[key].dataType.simpleString()
 
@@ -286,18 +299,13 @@ def predict(df: DataFrame, weights: dict[int, np.ndarray], configs: dict[int, Ls
             if len(pdf) == 0:
                 continue
             for trial, (cfg, vec) in bc.value.items():
-                x, y = _arrays(pdf, cfg)
-                pred, _ = forward(vec, cfg, x)
-                yield pd.DataFrame({"trial": trial, key: pdf[key], "actual": y, "predicted": pred})
+                pred, _ = forward(vec, cfg, _arrays(pdf, cfg)[0])
+                yield pd.DataFrame({"trial": trial, key: pdf[key], "actual": pdf["label"].astype(np.float64),
+                                    "predicted": pred.astype(np.float64)})
 
     return flat.mapInPandas(score, f"trial int, {key} {key_type}, actual double, predicted double")
 
 
-def mse_by_trial(preds: DataFrame) -> dict[int, float]:
-    err = F.col("actual") - F.col("predicted")
-    return {r["trial"]: r["mse"] for r in preds.groupBy("trial").agg(F.avg(err * err).alias("mse")).collect()}
-
-
 def _single_threaded_workers(sc) -> None:
     """Matrices here are tiny; one linear-algebra thread per Python worker avoids thread thrashing."""
     for var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
@@ -316,7 +324,7 @@ def fit(train: DataFrame, valid: DataFrame, configs: dict[int, LstmConfig], epoc
     data = shard_rows(train, valid, shards, seed)
     states = {}
     for t, cfg in configs.items():
-        w = init_weights(cfg, seed + t)
+        w = init_weights(cfg, seed + t).astype(PRECISION)
         states[t] = (w, np.zeros_like(w), np.zeros_like(w), 0)
     train_losses: dict[tuple[int, int], float] = {}
     valid_losses: dict[tuple[int, int], float | None] = {}
