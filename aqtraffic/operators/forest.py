@@ -10,14 +10,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import FEATURES, LABEL
+from .evaluation import regression_metrics
 
 UNLIMITED_DEPTH = 30
 
@@ -54,6 +58,52 @@ def predict(model: PipelineModel, df: DataFrame, name: str = "forest", key: str
     return scored.select(F.lit(name).alias("model"), key, F.col(label).alias("actual"), "predicted")
 
 
+def leading_trees(model: PipelineModel, count: int) -> PipelineModel:
+    """The forest of the first ``count`` trees, which were grown independently of the later ones."""
+    forest = model.stages[-1]
+    java = forest._java_obj
+    jvm = SparkContext._active_spark_context._jvm
+    fewer = jvm.org.apache.spark.ml.regression.RandomForestRegressionModel(
+        java.uid(), java.trees()[0:count], java.numFeatures())
+    fewer = java.copyValues(fewer, java.extractParamMap())
+    fewer.set(fewer.numTrees(), count)  # the sum over the trees is divided by this setting
+    return PipelineModel([*model.stages[:-1], RandomForestRegressionModel(fewer)])
+
+
+def cross_validate(data: DataFrame, settings: Sequence[tuple], folds: int, seed: int = 42) -> dict[tuple, float]:
+    """Mean R^2 over the folds in ``_fold`` of each (num_trees, max_depth, min_split, min_leaf).
+
+    Settings that give the same forest share one fit. The scores of fewer trees are those of
+    the leading trees of the largest forest. A depth limit that the trees grown under the
+    widest limit stay within changes nothing; a limit that would cut them is fitted by itself.
+    """
+    def smallest_child(setting):
+        return max(setting[3], math.ceil(setting[2] / 2))
+
+    most = max(s[0] for s in settings)
+    sizes = sorted({s[0] for s in settings})
+
+    def score(job):
+        leaf, fold = job
+        train, test = data.filter(F.col("_fold") != fold), data.filter(F.col("_fold") == fold)
+        scores, by_trees, deepest = {}, {}, math.inf
+        for depth in sorted({s[1] for s in settings if smallest_child(s) == leaf}, reverse=True):
+            if deepest > depth:
+                model = fit_forest(train, num_trees=most, max_depth=depth, min_leaf=leaf, seed=seed)
+                deepest = max(tree.depth for tree in model.stages[-1].trees)
+                preds = [predict(leading_trees(model, n), test, name=str(n)) for n in sizes]
+                r2 = {r["model"]: r["r2"] for r in regression_metrics(reduce(DataFrame.unionByName, preds)).collect()}
+                by_trees = {n: r2.get(str(n)) or 0.0 for n in sizes}
+            scores |= {(n, depth, leaf): by_trees[n] for n in sizes}
+        return scores
+
+    jobs = [(leaf, fold) for leaf in sorted({smallest_child(s) for s in settings}) for fold in range(folds)]
+    with ThreadPoolExecutor(max_workers=data.sparkSession.sparkContext.defaultParallelism) as pool:
+        scored = list(pool.map(score, jobs))
+    return {s: sum(f[s[0], s[1], smallest_child(s)] for f in scored if (s[0], s[1], smallest_child(s)) in f) / folds
+            for s in settings}
+
+
 def importances(model: PipelineModel, features: Sequence[str] = FEATURES):
     """Impurity importances normalised to sum 1, as (feature, importance) pairs."""
     vec = model.stages[-1].featureImportances.toArray()

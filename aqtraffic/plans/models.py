@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import random
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -27,6 +28,7 @@ from ..sources.files import sink_parquet
 from ..sources.tables import read_parquet
 from .common import clean_points, clean_readings
 from .reference_sql import CLEAN_READINGS_CTE, READINGS_HOURLY_CTE, clean_points_cte, with_ctes
+from .saved import saved_step
 
 SEED = 42
 PRED_COLUMNS = ["model", "ts_second", "actual", "predicted"]
@@ -68,58 +70,50 @@ def to_sequences(spark: SparkSession, folder: str, layout: str = "steps") -> Dat
     return FT.to_sequences(_scaled(spark, folder)[0], layout)
 
 
-_CACHE: dict = {}
-
-
 def model_inputs(spark: SparkSession, folder: str):
     """Scaled rows with ``is_test``, materialised, plus the bounds and the output folder."""
-    key = ("inputs", folder, id(spark))
-    if key not in _CACHE:
-        scaled, bounds, out = _scaled(spark, folder)
-        split = FT.train_test_split(scaled, 0.2, SEED)
-        data = scaled.join(split, "ts_second")
+    def make(out: str) -> None:
+        scaled = _scaled(spark, folder, out)[0]
         # At most one row per second of the day (86,400), so one file is a bounded size and
         # lets each of many parallel model fits run as a single task.
-        sink_parquet(data.coalesce(1), f"{out}/split")
-        _CACHE[key] = (read_parquet(spark, f"{out}/split"), bounds, out)
-    return _CACHE[key]
+        sink_parquet(scaled.join(FT.train_test_split(scaled, 0.2, SEED), "ts_second").coalesce(1), f"{out}/split")
+
+    out = saved_step(spark, folder, "model_inputs", SEED, make)
+    return read_parquet(spark, f"{out}/split"), FT.bounds_dict(read_parquet(spark, f"{out}/bounds")), out
 
 
 def _train_test(spark: SparkSession, folder: str):
-    data, bounds, out = model_inputs(spark, folder)
-    complete = RF.complete_rows(data)
-    return complete.filter(~F.col("is_test")), complete.filter(F.col("is_test")), bounds, out
+    complete = RF.complete_rows(model_inputs(spark, folder)[0])
+    return complete.filter(~F.col("is_test")), complete.filter(F.col("is_test"))
 
 
 # ---------------------------------------------------------------- forest
 
-def _forest(spark: SparkSession, folder: str):
-    key = ("forest", folder, id(spark))
-    if key not in _CACHE:
-        train, test, bounds, out = _train_test(spark, folder)
-        model = RF.fit_forest(train, num_trees=100, max_depth=RF.UNLIMITED_DEPTH, seed=SEED)
-        model.write().overwrite().save(f"{out}/forest_model")
-        _save_feature_order(spark, out)
-        sink_parquet(RF.predict(model, test), f"{out}/forest_predictions")
-        _CACHE[key] = (model, read_parquet(spark, f"{out}/forest_predictions"))
-    return _CACHE[key]
+def _forest(spark: SparkSession, folder: str) -> str:
+    """Folder of the study's forest with its feature order and test predictions."""
+    def make(out: str) -> None:
+        train, test = _train_test(spark, folder)
+        _save_forest(spark, RF.fit_forest(train, num_trees=100, max_depth=RF.UNLIMITED_DEPTH, seed=SEED), test, out)
 
+    return saved_step(spark, folder, "forest", SEED, make)
 
-def _save_feature_order(spark: SparkSession, out: str) -> None:
+
+def _save_forest(spark: SparkSession, model: PipelineModel, test: DataFrame, out: str) -> None:
+    model.write().overwrite().save(f"{out}/model")
     spark.createDataFrame([(i, f) for i, f in enumerate(FEATURES)], "position int, feature string") \
         .coalesce(1).write.mode("overwrite").parquet(f"{out}/feature_order")
+    sink_parquet(RF.predict(model, test), f"{out}/predictions")
 
 
 def forest_train_predict(spark: SparkSession, folder: str) -> DataFrame:
     """The study's forest (100 bootstrapped trees, all features per split) on the train rows,
     saved with its feature order; returns its test predictions."""
-    return _forest(spark, folder)[1].select(*PRED_COLUMNS)
+    return read_parquet(spark, f"{_forest(spark, folder)}/predictions").select(*PRED_COLUMNS)
 
 
 def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Impurity importance of each feature in the trained forest, ranked."""
-    model = _forest(spark, folder)[0]
-    rows = RF.importances(model)
+    rows = RF.importances(PipelineModel.load(f"{_forest(spark, folder)}/model"))
     ranked = sorted(rows, key=lambda r: (-r[1], r[0]))
     return spark.createDataFrame([(f, v, i + 1) for i, (f, v) in enumerate(ranked)],
                                  "feature string, importance double, rank int")
@@ -135,22 +129,25 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 LSTM_EPOCHS = 50
 
 
-def _lstm(spark: SparkSession, folder: str, epochs: int = LSTM_EPOCHS):
-    key = ("lstm", folder, id(spark), epochs)
-    if key not in _CACHE:
-        train, test, bounds, out = _train_test(spark, folder)
-        cfg = L.LstmConfig()
-        weights, history = L.fit(FT.to_sequences(train), FT.to_sequences(test), {0: cfg}, epochs, seed=SEED)
-        _save_lstm(spark, f"{out}/lstm_model", weights[0], cfg)
-        preds = L.predict(FT.to_sequences(test), weights, {0: cfg}).select(
-            F.lit("lstm").alias("model"), "ts_second", "actual", "predicted")
-        sink_parquet(preds, f"{out}/lstm_predictions")
-        hist = spark.createDataFrame([(e, tl, vl) for _, e, tl, vl in history],
-                                     "epoch int, train_loss double, valid_loss double")
-        sink_parquet(hist.coalesce(1), f"{out}/lstm_history")
-        _CACHE[key] = (weights[0], cfg, read_parquet(spark, f"{out}/lstm_predictions"),
-                       read_parquet(spark, f"{out}/lstm_history"))
-    return _CACHE[key]
+def _lstm(spark: SparkSession, folder: str, epochs: int = LSTM_EPOCHS) -> str:
+    """Folder of the study's LSTM with its test predictions and loss history."""
+    def make(out: str) -> None:
+        train, test = _train_test(spark, folder)
+        history = _train_lstm(spark, FT.to_sequences(train), FT.to_sequences(test), L.LstmConfig(), epochs, out)
+        sink_parquet(spark.createDataFrame([(e, tl, vl) for _, e, tl, vl in history],
+                                           "epoch int, train_loss double, valid_loss double").coalesce(1),
+                     f"{out}/history")
+
+    return saved_step(spark, folder, "lstm", [SEED, epochs], make)
+
+
+def _train_lstm(spark: SparkSession, train: DataFrame, test: DataFrame, cfg: L.LstmConfig, epochs: int, out: str):
+    """Train one network, save it with its test predictions, and return its losses."""
+    weights, history = L.fit(train, test, {0: cfg}, epochs, seed=SEED)
+    _save_lstm(spark, f"{out}/model", weights[0], cfg)
+    sink_parquet(L.predict(test, weights, {0: cfg}).select(
+        F.lit("lstm").alias("model"), "ts_second", "actual", "predicted"), f"{out}/predictions")
+    return history
 
 
 def _save_lstm(spark: SparkSession, path: str, weights: np.ndarray, cfg: L.LstmConfig) -> None:
@@ -166,12 +163,12 @@ def load_lstm(spark: SparkSession, path: str):
 
 def lstm_train_predict(spark: SparkSession, folder: str) -> DataFrame:
     """The study's two-layer LSTM trained data-parallel for 50 epochs; its test predictions."""
-    return _lstm(spark, folder)[2].select(*PRED_COLUMNS)
+    return read_parquet(spark, f"{_lstm(spark, folder)}/predictions").select(*PRED_COLUMNS)
 
 
 def lstm_loss_history(spark: SparkSession, folder: str) -> DataFrame:
     """Training and validation loss per epoch of the LSTM training."""
-    return _lstm(spark, folder)[3]
+    return read_parquet(spark, f"{_lstm(spark, folder)}/history")
 
 
 def _both(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +177,7 @@ def _both(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """Test metrics per model family with the better one marked; written as a table."""
-    _, _, _, out = _train_test(spark, folder)
+    out = new_output_dir(spark, "compare_models")
     sink_parquet(E.compare_models(_both(spark, folder)).coalesce(1), f"{out}/model_comparison")
     return read_parquet(spark, f"{out}/model_comparison")
 
@@ -231,46 +228,29 @@ def _folds(train: DataFrame, folds: int, seed: int) -> DataFrame:
     return ranked.withColumn("_fold", (F.col("_rank") % folds).cast("int")).drop("_h", "_rank", "_range")
 
 
-def _forest_search(spark: SparkSession, folder: str, settings=None, folds: int = 5, parallelism: int | None = None):
-    key = ("forest_search", folder, id(spark))
-    if key in _CACHE:
-        return _CACHE[key]
-    train, test, bounds, out = _train_test(spark, folder)
-    data = _folds(train, folds, SEED).coalesce(1).checkpoint(eager=True).persist()
+def tuned_forest(spark: SparkSession, folder: str, settings: list[tuple] | None = None, folds: int = 5) -> str:
+    """Folder of the search's scores and the refitted best forest with its test predictions."""
     settings = settings or RF.grid()
-    effective = {}
-    for s in settings:
-        t, d, split, leaf = s
-        effective.setdefault((t, d, max(leaf, -(-split // 2))), []).append(s)
-
-    def score(job):
-        (t, d, min_inst), k = job
-        model = RF.fit_forest(data.filter(F.col("_fold") != k), num_trees=t, max_depth=d, min_leaf=min_inst, seed=SEED)
-        m = E.regression_metrics(RF.predict(model, data.filter(F.col("_fold") == k))).first()
-        return (t, d, min_inst), m["r2"] if m and m["r2"] is not None else 0.0
-
-    jobs = [(e, k) for e in effective for k in range(folds)]
-    with ThreadPoolExecutor(max_workers=parallelism or spark.sparkContext.defaultParallelism) as pool:
-        scored = list(pool.map(score, jobs))
-    mean = {e: float(np.mean([r for ee, r in scored if ee == e])) for e in effective}
-    rows = [(t, d, sp, lf, mean[(t, d, max(lf, -(-sp // 2)))]) for e, group in effective.items()
-            for (t, d, sp, lf) in group]
-    best = sorted(rows, key=lambda r: (-r[4], r[0], r[1], r[2], r[3]))[0]
-    table = [(t, d, sp, lf, r, (t, d, sp, lf) == best[:4]) for t, d, sp, lf, r in rows]
-    refit = RF.fit_forest(train, num_trees=best[0], max_depth=best[1], min_split=best[2], min_leaf=best[3], seed=SEED)
-    refit.write().overwrite().save(f"{out}/tuned_forest")
-    _save_feature_order(spark, out)
-    sink_parquet(RF.predict(refit, test, name="forest"), f"{out}/tuned_forest_predictions")
-    data.unpersist()
-    result = spark.createDataFrame(table, "num_trees int, max_depth int, min_split int, min_leaf int, "
-                                          "mean_r2 double, is_best boolean")
-    _CACHE[key] = (result, refit, read_parquet(spark, f"{out}/tuned_forest_predictions"))
-    return _CACHE[key]
+
+    def make(out: str) -> None:
+        train, test = _train_test(spark, folder)
+        data = _folds(train, folds, SEED).coalesce(1).checkpoint(eager=True).persist()
+        scores = RF.cross_validate(data, settings, folds, SEED)
+        data.unpersist()
+        best = min(settings, key=lambda s: (-scores[s], s))
+        refit = RF.fit_forest(train, num_trees=best[0], max_depth=best[1], min_split=best[2], min_leaf=best[3],
+                              seed=SEED)
+        _save_forest(spark, refit, test, out)
+        sink_parquet(spark.createDataFrame([(*s, scores[s], s == best) for s in settings],
+                                           "num_trees int, max_depth int, min_split int, min_leaf int, "
+                                           "mean_r2 double, is_best boolean").coalesce(1), f"{out}/search")
+
+    return saved_step(spark, folder, "forest_search", [SEED, settings, folds], make)
 
 
 def forest_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """81 forest settings scored by 5-fold mean R^2; the best is refit on all train rows and saved."""
-    return _forest_search(spark, folder)[0]
+    return read_parquet(spark, f"{tuned_forest(spark, folder)}/search")
 
 
 def tuning_surface(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,33 +273,43 @@ def lstm_trials(n: int = 10, seed: int = SEED) -> list[tuple]:
              rng.choice(DENSE), rng.choice(RATES)) for i in range(n)]
 
 
-def _lstm_search(spark: SparkSession, folder: str, trials: int = 10, epochs: int = 10, final_epochs: int = 50):
-    key = ("lstm_search", folder, id(spark))
-    if key in _CACHE:
-        return _CACHE[key]
-    train, test, bounds, out = _train_test(spark, folder)
-    tr, te = FT.to_sequences(train), FT.to_sequences(test)
-    table = lstm_trials(trials)
-    configs = {t[0]: L.LstmConfig(units1=t[1], units2=t[2], dropout1=t[3], dropout2=t[4], dense_units=t[5],
-                                  dense_activation="relu", learning_rate=t[6]) for t in table}
-    _, history = L.fit(tr, te, configs, epochs, seed=SEED)
-    val = {t: vl for t, e, _, vl in history if e == epochs}
-    best = min(val, key=lambda t: (val[t], t))
-    rows = [(*t, float(val[t[0]]), t[0] == best) for t in table]
-    weights, _ = L.fit(tr, te, {best: configs[best]}, final_epochs, seed=SEED)
-    _save_lstm(spark, f"{out}/tuned_lstm", weights[best], configs[best])
-    preds = L.predict(te, weights, {best: configs[best]}).select(
-        F.lit("lstm").alias("model"), "ts_second", "actual", "predicted")
-    sink_parquet(preds, f"{out}/tuned_lstm_predictions")
-    result = spark.createDataFrame(rows, "trial_id int, units1 int, units2 int, dropout1 double, dropout2 double, "
-                                         "dense_units int, learning_rate double, val_loss double, is_best boolean")
-    _CACHE[key] = (result, (weights[best], configs[best]), read_parquet(spark, f"{out}/tuned_lstm_predictions"))
-    return _CACHE[key]
+def _lstm_losses(spark: SparkSession, folder: str, trials: int, epochs: int) -> DataFrame:
+    """Every trial's settings and validation loss; kept apart from the retraining, which can then
+    start again by itself after a loss of the session."""
+    def make(out: str) -> None:
+        train, test = (FT.to_sequences(df) for df in _train_test(spark, folder))
+        table = lstm_trials(trials)
+        _, history = L.fit(train, test, {t[0]: _trial_config(t) for t in table}, epochs, seed=SEED)
+        loss = {t: float(vl) for t, e, _, vl in history if e == epochs}
+        best = min(loss, key=lambda t: (loss[t], t))
+        sink_parquet(spark.createDataFrame([(*t, loss[t[0]], t[0] == best) for t in table],
+                                           "trial_id int, units1 int, units2 int, dropout1 double, dropout2 double, "
+                                           "dense_units int, learning_rate double, val_loss double, "
+                                           "is_best boolean").coalesce(1), f"{out}/search")
+
+    return read_parquet(spark, f"{saved_step(spark, folder, 'lstm_trials', [SEED, trials, epochs], make)}/search")
+
+
+def _trial_config(t: Sequence) -> L.LstmConfig:
+    return L.LstmConfig(units1=t[1], units2=t[2], dropout1=t[3], dropout2=t[4], dense_units=t[5],
+                        dense_activation="relu", learning_rate=t[6])
+
+
+def tuned_lstm(spark: SparkSession, folder: str, trials: int = 10, epochs: int = 10, final_epochs: int = 50) -> str:
+    """Folder of the search's losses and the retrained best network with its test predictions."""
+    def make(out: str) -> None:
+        losses = _lstm_losses(spark, folder, trials, epochs)
+        best = _trial_config(losses.filter("is_best").first())
+        train, test = (FT.to_sequences(df) for df in _train_test(spark, folder))
+        _train_lstm(spark, train, test, best, final_epochs, out)
+        sink_parquet(losses.coalesce(1), f"{out}/search")
+
+    return saved_step(spark, folder, "lstm_search", [SEED, trials, epochs, final_epochs], make)
 
 
 def lstm_random_search(spark: SparkSession, folder: str) -> DataFrame:
     """Ten seeded LSTM settings, 10 epochs each, scored by validation loss; the best retrained for 50."""
-    return _lstm_search(spark, folder)[0]
+    return read_parquet(spark, f"{tuned_lstm(spark, folder)}/search")
 
 
 def best_trial(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,7 +317,7 @@ def best_trial(spark: SparkSession, folder: str) -> DataFrame:
     f = forest_grid_search(spark, folder).filter("is_best").first()
     lt = lstm_random_search(spark, folder).filter("is_best").first()
     fs = ", ".join(f"{c}={f[c]}" for c in ["num_trees", "max_depth", "min_split", "min_leaf"])
-    ls = ", ".join(f"{c}={lt[c]}" for c in ["trial_id", "units1", "units2", "dropout1", "dropout2", "dense_units",
+    ls = ", ".join(f"{c}={lt[c]}" for c in ["units1", "units2", "dropout1", "dropout2", "dense_units",
                                               "learning_rate"])
     return spark.createDataFrame([("forest", fs, float(f["mean_r2"])), ("lstm", ls, float(lt["val_loss"]))],
                                  "model string, settings string, score double")
@@ -335,26 +325,28 @@ def best_trial(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Test R^2 and MSE of the tuned forest and tuned LSTM on the same metric."""
-    preds = _forest_search(spark, folder)[2].unionByName(_lstm_search(spark, folder)[2])
+    preds = read_parquet(spark, f"{tuned_forest(spark, folder)}/predictions").unionByName(
+        read_parquet(spark, f"{tuned_lstm(spark, folder)}/predictions"))
     return E.regression_metrics(preds).select("model", F.col("r2").alias("test_r2"), F.col("mse").alias("test_mse"))
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the saved tuned models, bounds and feature order in a new session and re-predict."""
-    _, _, _, out = _train_test(spark, folder)
-    _forest_search(spark, folder)
-    _lstm_search(spark, folder)
+    _, _, inputs = model_inputs(spark, folder)
+    saved = {"forest": tuned_forest(spark, folder), "lstm": tuned_lstm(spark, folder)}
     fresh = spark.newSession()
-    order = [r["feature"] for r in fresh.read.parquet(f"{out}/feature_order").orderBy("position").collect()]
-    FT.bounds_dict(fresh.read.parquet(f"{out}/bounds"))
-    test = fresh.read.parquet(f"{out}/split").filter(F.col("is_test")).dropna(subset=[*order, LABEL])
-    forest = PipelineModel.load(f"{out}/tuned_forest")
-    w, cfg = load_lstm(fresh, f"{out}/tuned_lstm")
-    after = {"forest": RF.predict(forest, test),
+    order = [r["feature"] for r in fresh.read.parquet(f"{saved['forest']}/feature_order").orderBy("position").collect()]
+    bounds = FT.bounds_dict(fresh.read.parquet(f"{inputs}/bounds"))
+    # Scaled again from the unscaled features, so that the reloaded bounds are put to use.
+    tested = fresh.read.parquet(f"{inputs}/split").filter(F.col("is_test")).select("ts_second")
+    test = FT.apply_minmax(fresh.read.parquet(f"{inputs}/features"), {c: bounds[c] for c in SCALED_COLUMNS}) \
+        .join(tested, "ts_second").dropna(subset=[*order, LABEL])
+    w, cfg = load_lstm(fresh, f"{saved['lstm']}/model")
+    after = {"forest": RF.predict(PipelineModel.load(f"{saved['forest']}/model"), test),
              "lstm": L.predict(FT.to_sequences(test, features=order), {0: w}, {0: cfg})}
     rows = []
     for name in ("forest", "lstm"):
-        before = fresh.read.parquet(f"{out}/tuned_{name}_predictions").select("ts_second", "predicted")
+        before = fresh.read.parquet(f"{saved[name]}/predictions").select("ts_second", "predicted")
         now = after[name].select("ts_second", F.col("predicted").alias("_again"))
         r = before.join(now, "ts_second").agg(F.count(F.lit(1)).alias("rows"),
                                               F.max(F.abs(F.col("predicted") - F.col("_again"))).alias("diff")).first()
@@ -362,12 +354,6 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, rows long, max_abs_diff double, features string")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # ---------------------------------------------------------------- reference statements (DuckDB)
 
 _FEATURES_CTE = """n AS (SELECT hour(ts) AS h, count(*) AS n FROM clean GROUP BY 1),

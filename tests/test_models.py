@@ -97,3 +97,38 @@ def test_forest_on_features(spark):
     imp = models.forest_feature_importance(spark, folder).collect()
     assert sum(r.importance for r in imp) == pytest.approx(1.0) and sorted(r.rank for r in imp) == list(range(1, 7))
     assert set(RF.complete_rows(data).columns) >= {"hour", "pm25"}
+
+
+def test_shared_fits_score_like_own_fits(spark):
+    """Leading trees average over themselves, and a depth limit that cuts trees is fitted by itself."""
+    rng = np.random.default_rng(3)
+    rows = [(i, *map(float, rng.random(6)), i % 2) for i in range(120)]
+    df = spark.createDataFrame(rows, ["ts_second", *RF.FEATURES, "_fold"]).withColumn(
+        "pm25", F.col("hour") * 2 + F.col("no2"))
+    df = df.coalesce(1).cache()
+    model = RF.fit_forest(df, num_trees=4, seed=1)
+    vec = model.stages[0].transform(df).first()["_features"]
+    trees = [t.predict(vec) for t in model.stages[-1].trees]
+    for n in (1, 3, 4):
+        assert RF.leading_trees(model, n).transform(df).first()["predicted"] == pytest.approx(np.mean(trees[:n]))
+    settings = [(4, d, 2, leaf) for d in (30, 29, 2) for leaf in (1, 4)]
+    got = RF.cross_validate(df, settings, folds=2, seed=1)
+    for s in settings:
+        own = [E.regression_metrics(RF.predict(
+            RF.fit_forest(df.filter(F.col("_fold") != k), num_trees=4, max_depth=s[1], min_leaf=s[3], seed=1),
+            df.filter(F.col("_fold") == k))).first().r2 for k in (0, 1)]
+        assert got[s] == pytest.approx(np.mean(own))
+
+
+def test_saved_steps_follow_settings_and_files(spark, tmp_path):
+    from aqtraffic.plans.saved import saved_step
+    made = []
+
+    def step(settings):
+        return saved_step(spark, str(tmp_path), "step", settings, made.append, tables=("t",))
+
+    spark.range(3).write.parquet(f"{tmp_path}/t.parquet")
+    first = step(1)
+    assert step(1) == first and step(2) != first and len(made) == 2
+    spark.range(3).write.mode("append").parquet(f"{tmp_path}/t.parquet")
+    assert step(1) != first and len(made) == 3
