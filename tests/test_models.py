@@ -132,3 +132,28 @@ def test_saved_steps_follow_settings_and_files(spark, tmp_path):
     assert step(1) == first and step(2) != first and len(made) == 2
     spark.range(3).write.mode("append").parquet(f"{tmp_path}/t.parquet")
     assert step(1) != first and len(made) == 3
+
+
+def test_tuned_models_reload_and_score(spark, monkeypatch):
+    """Two small searches stand in for the full ones; reloading, scoring and summaries run on them."""
+    from functools import partial
+
+    from aqtraffic.plans import models, scoring
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("TEST_DATA_DIR is not set")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    settings = [(2, 30, 2, 1), (4, 30, 2, 1), (4, 10, 5, 2)]
+    monkeypatch.setattr(models, "tuned_forest", partial(models.tuned_forest, settings=settings, folds=2))
+    monkeypatch.setattr(models, "tuned_lstm", partial(models.tuned_lstm, trials=2, epochs=1, final_epochs=1))
+    search = models.forest_grid_search(spark, folder).collect()
+    assert len(search) == 3 and sum(r.is_best for r in search) == 1
+    best = {r.model: r for r in models.best_trial(spark, folder).collect()}
+    assert best["lstm"].settings.startswith("units1=") and best["forest"].score == max(r.mean_r2 for r in search)
+    again = models.model_roundtrip(spark, folder).collect()
+    assert all(r.rows > 0 and r.max_abs_diff <= 1e-6 for r in again)
+    scores = scoring.score_uploads(spark, folder)
+    assert dict(scores.dtypes)["upload_id"] == "bigint"
+    assert scores.count() == scores.select("upload_id", "location", "ts").distinct().count() > 0
+    assert scores.filter(F.col("forest_pm25").isNotNull() != F.col("lstm_pm25").isNotNull()).count() == 0
+    assert scoring.prediction_points(spark, folder).count() <= scores.filter("forest_pm25 IS NOT NULL").count()
+    assert scoring.prediction_histogram(spark, folder).count() > 0
