@@ -48,13 +48,19 @@ def numbers(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
 def judge(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray, first_stays: bool) -> tuple[np.ndarray, np.ndarray]:
     """Indexes of the places whose key occurs again, and of the first place of each key.
 
-    With ``first_stays`` only later places count, in the order of id and start.
+    With ``first_stays`` only later places count, in the order of id and start. The first place
+    may be given several times, by copies of one row: it is no later than itself.
     """
     order = np.lexsort((starts, ids, keys)) if first_stays else np.argsort(keys)
     same = keys[order][1:] == keys[order][:-1]
     again = np.concatenate([[False], same])[: len(order)]
-    found = again if first_stays else again | np.concatenate([same, [False]])[: len(order)]
-    return order[found], order[~again]
+    heads = order[~again]
+    if first_stays:
+        head = heads[np.cumsum(~again) - 1]
+        found = again & ((ids[order] != ids[head]) | (starts[order] != starts[head]))
+    else:
+        found = again | np.concatenate([same, [False]])[: len(order)]
+    return order[found], heads
 
 
 def _sent(buckets: np.ndarray, settled: bool, keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:

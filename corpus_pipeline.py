@@ -34,7 +34,7 @@ def without_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     found = simhash.near_duplicates(docs, shingle=3, distance=2)
-    return _only(docs, found.where("id = group"))
+    return _only(docs, found.where("id = group")).dropDuplicates()
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -57,6 +57,16 @@ def test_repeated_passages(documents, rows, empty):
     assert substring.without_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 2])
+def test_a_repeated_row_keeps_its_text_once(spark, parts):
+    text = " ".join(f"w{k}" for k in range(30))
+    docs = spark.createDataFrame([(7, text, "en", "s1", 0, "x")] * 2, SCHEMA).repartition(parts)
+    assert text in {r.kept for r in substring.without_repeats(docs).collect()}
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    one = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert [r.text for r in corpus_pipeline.without_repeated_passages(spark, one, "").collect()] == [text]
+
+
 def test_unchanged_texts_keep_their_white_space(documents, rows):
     got = {r.id: r for r in substring.without_repeats(documents).collect()}
     assert all(got[i].kept == (t or "") for i, t, *_ in rows if i is not None and not got[i].n_removed)
