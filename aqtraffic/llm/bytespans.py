@@ -15,7 +15,7 @@ Two neighbours that are first told apart in round ``r`` share ``r - 1`` symbols;
 round leaves together are the repeated windows.
 
 Defined cases: a null text is empty; texts shorter than the window stay; a null id is kept; rows sharing
-an id are taken for copies of one document; a table without rows gives none.
+an id are documents of their own; a table without rows gives none.
 """
 
 from __future__ import annotations
@@ -30,23 +30,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .packed import occurring_again, ranges_of, rows_of, with_places
-from .substring import anchors, sliding
-from .tables import id_and_text, id_back, partitions, read
+from .substring import anchors, placed, sliding
+from .tables import id_back, partitions, read, rows_and_text
 from .words import blocks, mix, rolling_hashes, spread
 
 #: Bytes of context that are sorted as one shard, and about how many are merged together.
 SHARD, TOGETHER = 1 << 20, 1 << 21
-CONTEXT = "bucket int, key long, id long, first int, count int, several boolean, context binary"
+CONTEXT = "bucket int, key long, row long, first int, count int, several boolean, context binary"
 END = np.uint64(0)
 
 
 def _anchored(window: int, short: int):
-    def places(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def places(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         for first, last, data, bounds in blocks(batch, limit=2 << 20):
             hashes = rolling_hashes(data, short)
             at = anchors(hashes, bounds, window, short)
             row = np.searchsorted(bounds, at, "right") - 1
-            yield hashes[at], batch.column("id").slice(first, last - first).to_numpy()[row], at - bounds[row]
+            yield placed(batch, first, last, hashes, at, row, bounds)
     return places
 
 
@@ -160,7 +160,7 @@ def repeated_starts(data: np.ndarray, bounds: np.ndarray, counts: np.ndarray, se
 
 
 def repeated_ranges(texts: DataFrame, window: int = 400) -> DataFrame:
-    """``id`` and ``places``: ranges of bytes where windows start that occur elsewhere too."""
+    """``row`` and ``places``: ranges of bytes where windows start that occur elsewhere too."""
     short, buckets = max(1, window // 4), partitions(texts.sparkSession)
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,19 +178,19 @@ def repeated_ranges(texts: DataFrame, window: int = 400) -> DataFrame:
                 stays = np.zeros(len(texts_), bool)
                 stays[one] = True
                 row = np.searchsorted(bounds, begins, "right") - 1
-                ids = batch.column("id").slice(first, last - first).to_numpy()[row]
+                rows = batch.column("row").slice(first, last - first).to_numpy()[row]
                 key = hashes[at]
-                bucket = np.where(stays, (key >> np.uint64(33)) % np.uint64(buckets), mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+                bucket = np.where(stays, (key >> np.uint64(33)) % np.uint64(buckets), mix(rows.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
                 if len(texts_):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(bucket), pa.array(key.view(np.int64)), pa.array(ids), pa.array((begins - bounds[row]).astype(np.int32)), pa.array((ends - begins).astype(np.int32)),
+                        [pa.array(bucket), pa.array(key.view(np.int64)), pa.array(rows), pa.array((begins - bounds[row]).astype(np.int32)), pa.array((ends - begins).astype(np.int32)),
                          pa.array(times[same] > 1), pa.array([t if s else None for t, s in zip(texts_, stays.tolist())], pa.binary())],
-                        ["bucket", "key", "id", "first", "count", "several", "context"])
+                        ["bucket", "key", "row", "first", "count", "several", "context"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), pa.schema([("bucket", pa.int32()), ("key", pa.int64()), ("id", pa.int64()), ("first", pa.int32()), ("count", pa.int32()), ("several", pa.bool_()), ("context", pa.binary())]))
+        table = pa.Table.from_batches(list(batches), pa.schema([("bucket", pa.int32()), ("key", pa.int64()), ("row", pa.int64()), ("first", pa.int32()), ("count", pa.int32()), ("several", pa.bool_()), ("context", pa.binary())]))
         settled = table.filter(table.column("context").is_null())
-        yield _found(settled.column("id").to_numpy(), settled.column("first").to_numpy(), settled.column("first").to_numpy() + settled.column("count").to_numpy())
+        yield _found(settled.column("row").to_numpy(), settled.column("first").to_numpy(), settled.column("first").to_numpy() + settled.column("count").to_numpy())
         table = table.filter(table.column("context").is_valid()).drop_columns(["bucket"])
         order = np.argsort(table.column("key").to_numpy(), kind="stable")
         keys = table.column("key").to_numpy()[order]
@@ -217,11 +217,11 @@ def repeated_ranges(texts: DataFrame, window: int = 400) -> DataFrame:
             pick = spread(firsts[which], firsts[which + 1])
             row = np.repeat(np.arange(len(which)), firsts[which + 1] - firsts[which])
             shift = part.column("first").to_numpy()[row] - bounds[which[row]]
-            yield _found(part.column("id").to_numpy()[row], low[pick] + shift, high[pick] + shift)
+            yield _found(part.column("row").to_numpy()[row], low[pick] + shift, high[pick] + shift)
 
     sent = with_places(texts, occurring_again(texts, _anchored(window, short))).mapInArrow(contexts, CONTEXT)
-    found = sent.repartitionById(buckets, F.col("bucket")).mapInArrow(compare, "id long, low int, high int")
-    ranges = found.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("ranges"))
+    found = sent.repartitionById(buckets, F.col("bucket")).mapInArrow(compare, "row long, low int, high int")
+    ranges = found.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("ranges"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -229,13 +229,13 @@ def repeated_ranges(texts: DataFrame, window: int = 400) -> DataFrame:
             flat = lists.flatten()
             pairs = np.stack([flat.field(0).to_numpy(), flat.field(1).to_numpy()], axis=1).astype(np.int32)
             ends = lists.offsets.to_numpy().astype(np.int64)
-            yield pa.RecordBatch.from_arrays([b.column("id"), rows_of(pairs.ravel(), 2 * (ends - ends[0]))], ["id", "places"])
+            yield pa.RecordBatch.from_arrays([b.column("row"), rows_of(pairs.ravel(), 2 * (ends - ends[0]))], ["row", "places"])
 
-    return ranges.mapInArrow(packed, "id long, places binary")
+    return ranges.mapInArrow(packed, "row long, places binary")
 
 
-def _found(ids: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))], ["id", "low", "high"])
+def _found(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))], ["row", "low", "high"])
 
 
 def covered_ranges(low: np.ndarray, high: np.ndarray, size: int) -> np.ndarray:
@@ -248,7 +248,7 @@ def covered_ranges(low: np.ndarray, high: np.ndarray, size: int) -> np.ndarray:
 
 def without_repeated_bytes(documents: DataFrame, window: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the bytes that remain."""
-    texts = id_and_text(documents, id_column, text_column)
+    texts = rows_and_text(documents, id_column, text_column)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -141,7 +141,7 @@ def pack(cut: DataFrame, size: int, group_size: int = 16_384) -> DataFrame:
                 at += lengths[i]
         return table.drop_columns(["group"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
-    dealt = cut.withColumn("group", F.pmod(F.xxhash64("id", "piece"), F.lit(groups)))
+    dealt = cut.withColumn("group", F.pmod(F.xxhash64("id", "piece", "length", "ids_crc32"), F.lit(groups)))
     return dealt.groupBy("group").applyInArrow(run, PIECES + ", sequence_id long, offset long")
 
 

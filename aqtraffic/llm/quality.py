@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import column, id_back, id_of, kept, read
+from .tables import column, id_back, id_of, kept, read, row_key
 from .words import blocks, covered, hash_ranges, mix, owners, runs, window_hashes, words
 
 #: Characters that mark tables, markup and debris rather than prose.
@@ -72,16 +72,16 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for first, last, data, bounds in blocks(batch):
             columns = [pa.array(np.asarray(c, np.int64)) for c in _counts(data, bounds)]
-            others = [batch.column(n).slice(first, last - first) for n in ("id", "lang", "source")]
-            yield pa.RecordBatch.from_arrays([*others, *columns], ["id", "lang", "source", *COUNTS])
+            others = [batch.column(n).slice(first, last - first) for n in ("row", "id", "lang", "source")]
+            yield pa.RecordBatch.from_arrays([*others, *columns], ["row", "id", "lang", "source", *COUNTS])
 
 
 def text_counts(documents: DataFrame) -> DataFrame:
-    """``id``, ``lang``, ``source`` and the counts of every whole text."""
+    """``row``, ``id``, ``lang``, ``source`` and the counts of every whole text."""
     rows = documents.select(
-        id_of("doc_id").alias("id"), column("lang").cast("string").alias("lang"), column("source").cast("string").alias("source"),
+        row_key(documents).alias("row"), id_of("doc_id").alias("id"), column("lang").cast("string").alias("lang"), column("source").cast("string").alias("source"),
         F.coalesce(column("text").cast("string"), F.lit("")).cast("binary").alias("text"))
-    return rows.mapInArrow(_count_batches, "id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS))
+    return rows.mapInArrow(_count_batches, "row long, id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
 def with_signals(counts: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def limits(signals: DataFrame, reach: float = 3.0, least_rows: int = 200) -> Dat
 
 
 def quality_verdicts(documents: DataFrame, least_words: int = 50, most_repeated: int = 50) -> DataFrame:
-    """One row per document: its counts, ``base_failed``, and ``kept``.
+    """One row per document: its key ``row`` and its counts, ``base_failed``, and ``kept``.
 
     The base rule fails texts of fewer than ``least_words`` words, or with more than
     ``most_repeated`` percent of their words in repeated three-word windows.
@@ -127,10 +127,10 @@ def quality_verdicts(documents: DataFrame, least_words: int = 50, most_repeated:
     for s in SIGNALS:
         within = within & F.coalesce(F.col(s) <= F.col(f"most_{s}"), F.lit(True))
     return joined.select(
-        id_back().alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "row", id_back().alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & within).alias("kept"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality verdicts of the whole ``documents`` table."""
-    return quality_verdicts(read(spark, folder, "documents"))
+    return quality_verdicts(read(spark, folder, "documents")).drop("row")

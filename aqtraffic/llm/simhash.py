@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
-from .tables import id_and_text, id_back, kept, partitions, read
+from .tables import id_back, kept, partitions, read, rows_and_text
 from .words import blocks, mix
 
 BITS = 64
@@ -68,7 +68,7 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(texts: DataFrame, shingle: int = 3) -> DataFrame:
-    """``id`` and ``fingerprint`` (64 bits as a long) of every whole text."""
+    """``row``, ``id`` and ``fingerprint`` (64 bits as a long) of every whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,9 +77,9 @@ def fingerprints(texts: DataFrame, shingle: int = 3) -> DataFrame:
                 hashes = [shingle_hashes(raw[a:b], shingle) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
                 flat = np.fromiter((h for each in hashes for h in each), np.uint64)
                 bits = majority_bits(flat, np.fromiter(map(len, hashes), np.int64, len(hashes)))
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, last - first), pa.array(bits.view(np.int64))], ["id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(n).slice(first, last - first) for n in ("row", "id")), pa.array(bits.view(np.int64))], ["row", "id", "fingerprint"])
 
-    return texts.mapInArrow(run, "id long, fingerprint long")
+    return texts.mapInArrow(run, "row long, id long, fingerprint long")
 
 
 def ring(segments: int) -> list[np.ndarray]:
@@ -152,14 +152,17 @@ def links(classes: DataFrame, distance: int = 2, segments: int = 5, crowd: int =
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2, segments: int = 5, crowd: int = 4096) -> DataFrame:
-    """``id``, ``fingerprint`` and ``group``, the smallest id that links lead to, for every document."""
-    prints = kept(fingerprints(id_and_text(documents), shingle), "fingerprints")
-    classes = kept(prints.groupBy("fingerprint").agg(F.min("id").alias("least")), "fingerprint-classes")
+    """``row`` (the row's key), ``id``, ``fingerprint`` and ``group``, the smallest id that links lead to, for every document.
+
+    ``first_row`` is the key of the row with that id; of several such rows, the smallest key.
+    """
+    prints = kept(fingerprints(rows_and_text(documents), shingle), "fingerprints")
+    classes = kept(prints.groupBy("fingerprint").agg(F.min(F.struct("id", "row")).alias("least")), "fingerprint-classes")
     roots = components(links(classes, distance, segments, crowd))
     joined = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     groups = joined.groupBy("root").agg(F.min("least").alias("group"))
-    of_class = joined.join(groups, "root").select(F.col("fingerprint").alias("print"), "group")
-    return prints.join(of_class, F.col("fingerprint") == F.col("print")).select("id", "fingerprint", "group")
+    of_class = joined.join(groups, "root").select(F.col("fingerprint").alias("print"), F.col("group.id").alias("group"), F.col("group.row").alias("first_row"))
+    return prints.join(of_class, F.col("fingerprint") == F.col("print")).select("row", "id", "fingerprint", "group", "first_row")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

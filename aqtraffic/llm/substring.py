@@ -6,12 +6,12 @@ are extended to twice their length, until the full length is reached or no candi
 
 The first level need not look at every short window. From each full window it takes the short one of
 smallest hash, which equal windows share; about one position in eight is left. Each level sends
-(hash, id, start) triples between tasks, never text. The texts themselves are shuffled once, by id:
+(hash, row, start) triples between tasks, never text. The texts themselves are shuffled once, by row:
 all levels join the same shuffled copy.
 
 Defined cases: a null text has no words; texts shorter than the window stay as they are; a null id is
-kept and counts as the smallest; rows sharing an id are taken for copies of one document; a table
-without rows gives none.
+kept and counts as the smallest; rows sharing an id are documents of their own, in an order that
+depends on what they hold; of equal rows one stays whole; a table without rows gives none.
 """
 
 from __future__ import annotations
@@ -21,16 +21,18 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .packed import occurring_again, ranges_of, with_places
-from .tables import id_and_text, id_back, read
+from .tables import id_back, read, rows_and_text
 from .words import blocks, covered, hash_ranges, spread, window_hashes, words
 
 
-def _ids(batch: pa.RecordBatch, first: int, last: int) -> np.ndarray:
-    return batch.column("id").slice(first, last - first).to_numpy()
+def placed(batch: pa.RecordBatch, first: int, last: int, hashes: np.ndarray, at: np.ndarray, row: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, id, row key and start of the places ``at``; ``row`` has the index of each one's text from ``first`` on."""
+    ids, rows = (batch.column(n).slice(first, last - first).to_numpy()[row] for n in ("id", "row"))
+    return hashes[at], ids, rows, at - firsts[row]
 
 
 def sliding(values: np.ndarray, length: int, pick: np.ufunc) -> np.ndarray:
@@ -61,19 +63,19 @@ def anchors(hashes: np.ndarray, firsts: np.ndarray, window: int, short: int) ->
 
 
 def _first_level(window: int, short: int):
-    def places(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def places(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         for first, last, data, bounds in blocks(batch):
             starts, ends, firsts = words(data, bounds)
             hashes = window_hashes(hash_ranges(data, starts, ends), short)
             at = anchors(hashes, firsts, window, short)
             row = np.searchsorted(firsts, at, "right") - 1
-            yield hashes[at], _ids(batch, first, last)[row], at - firsts[row]
+            yield placed(batch, first, last, hashes, at, row, firsts)
     return places
 
 
 def _next_level(window: int, length: int, longer: int):
     """Windows of ``longer`` words around the found ones of ``length``: every one that any full window needs."""
-    def places(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def places(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         for first, last, data, bounds in blocks(batch):
             starts, ends, firsts = words(data, bounds)
             hashes = window_hashes(hash_ranges(data, starts, ends), longer)
@@ -87,7 +89,7 @@ def _next_level(window: int, length: int, longer: int):
             fits = (at >= firsts[row]) & (at + longer <= firsts[row + 1])
             at, once = np.unique(at[fits], return_index=True)
             row = row[fits][once]
-            yield hashes[at], _ids(batch, first, last)[row], at - firsts[row]
+            yield placed(batch, first, last, hashes, at, row, firsts)
     return places
 
 
@@ -97,7 +99,7 @@ def lengths(window: int) -> list[int]:
 
 
 def repeated_windows(texts: DataFrame, window: int = 20) -> DataFrame:
-    """``id`` and ``places`` (in words) of the windows whose words start earlier too."""
+    """``row`` and ``places`` (in words) of the windows whose words start earlier too."""
     levels = lengths(window)
     if len(levels) == 1:
         return occurring_again(texts, _first_level(window, window), first_stays=True)
@@ -108,12 +110,12 @@ def repeated_windows(texts: DataFrame, window: int = 20) -> DataFrame:
 
 
 def without_repeats(documents: DataFrame, window: int = 20, one_space: bool = False, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id``, ``n_words``, ``n_removed`` and ``kept``, the text without words of windows that start earlier too.
+    """``row``, ``id``, ``n_words``, ``n_removed`` and ``kept``, the text without words of windows that start earlier too.
 
     Texts without such words come back unchanged; elsewhere a space stands between what was apart.
     With ``one_space``, the kept words of every text are joined by one space.
     """
-    texts = id_and_text(documents, id_column, text_column)
+    texts = rows_and_text(documents, id_column, text_column)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,6 +123,8 @@ def without_repeats(documents: DataFrame, window: int = 20, one_space: bool = Fa
                 starts, ends, firsts = words(data, bounds)
                 begin, end, row = ranges_of(batch, first, last)
                 gone = covered(spread(begin + firsts[row], end + firsts[row]), window, len(starts))
+                copies = batch.column("copy").slice(first, last - first).to_numpy() > 1
+                gone |= np.repeat(copies & (np.diff(firsts) >= window), np.diff(firsts))
                 removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[firsts])
                 raw, kept = data.tobytes(), []
                 for k in range(last - first):
@@ -133,10 +137,13 @@ def without_repeats(documents: DataFrame, window: int = 20, one_space: bool = Fa
                         text = b" ".join(raw[starts[firsts[k] + a]: ends[firsts[k] + b - 1]] for a, b in zip(begin, end))
                     kept.append(text)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(first, last - first), pa.array(np.diff(firsts)), pa.array(removed), pa.array(kept, pa.binary())],
-                    ["id", "n_words", "n_removed", "kept"])
+                    [*(batch.column(n).slice(first, last - first) for n in ("row", "id")), pa.array(np.diff(firsts)), pa.array(removed), pa.array(kept, pa.binary())],
+                    ["row", "id", "n_words", "n_removed", "kept"])
 
-    cut_texts = with_places(texts, repeated_windows(texts, window), "left").mapInArrow(cut, "id long, n_words long, n_removed long, kept binary")
+    # equal rows share their key and their places; all but the first of them stand earlier as a whole
+    copy = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    found = with_places(texts, repeated_windows(texts, window), "left").withColumn("copy", copy)
+    cut_texts = found.mapInArrow(cut, "row long, id long, n_words long, n_removed long, kept binary")
     return cut_texts.withColumn("kept", F.col("kept").cast("string"))
 
 

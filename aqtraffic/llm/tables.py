@@ -37,6 +37,21 @@ def id_and_text(frame: DataFrame, id_column: str = "doc_id", text_column: str =
     return frame.select(id_of(id_column).alias("id"), text.alias("text"))
 
 
+def row_key(frame: DataFrame) -> Column:
+    """Tells rows apart whatever their ids: a hash of all that a row holds, so every reading of it agrees.
+
+    Only rows that are equal in every column share a key. Maps cannot be hashed and are left out.
+    """
+    columns = [column(name) for name, kind in frame.dtypes if "map<" not in kind]
+    return F.xxhash64(*columns, *(c.isNull() for c in columns))
+
+
+def rows_and_text(frame: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``id`` and ``text`` as ``id_and_text`` gives them, and ``row``, the row's key."""
+    text = F.coalesce(column(text_column).cast("string"), F.lit("")).cast("binary")
+    return frame.select(row_key(frame).alias("row"), id_of(id_column).alias("id"), text.alias("text"))
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """The path of a folder that does not exist yet, under the cluster's shared folder."""
     return f"{shared_dir(spark)}/llm/{name}-{uuid.uuid4().hex[:12]}"

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .packed import numbers, rows_of
-from .tables import column, id_and_text, id_back, id_of, kept, partitions, read
+from .tables import column, id_back, id_of, kept, partitions, read, rows_and_text
 from .words import blocks, hash_ranges, owners, runs
 
 #: Sizes of the tables of counts, as powers of two.
@@ -113,7 +113,7 @@ def second_highest(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 
 def levels(texts: DataFrame, families: np.ndarray, words: np.ndarray) -> DataFrame:
-    """``id`` and ``level`` of every whole text."""
+    """``row``, ``id`` and ``level`` of every whole text."""
     totals = [(float(f.sum(dtype=np.float64)), float(w.sum(dtype=np.float64)), float((f > 0).sum()), float((w > 0).sum())) for f, w in zip(families, words)]
     model = texts.sparkSession.sparkContext.broadcast((families, words))
 
@@ -124,25 +124,25 @@ def levels(texts: DataFrame, families: np.ndarray, words: np.ndarray) -> DataFra
                 _, family, word, owner = _slots(data, bounds)
                 ratios = log_ratios(families[:, family], words[:, word], totals)
                 level = second_highest(ratios, np.searchsorted(owner, np.arange(len(bounds))))
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, last - first), pa.array(level)], ["id", "level"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(n).slice(first, last - first) for n in ("row", "id")), pa.array(level)], ["row", "id", "level"])
 
-    return texts.mapInArrow(run, "id long, level double")
+    return texts.mapInArrow(run, "row long, id long, level double")
 
 
 def toxicity(documents: DataFrame, labels: DataFrame, training: Column | None = None, threshold: float = 0.7) -> DataFrame:
-    """``id``, ``score`` and ``predicted`` (1 from ``threshold`` on) of every document.
+    """``row`` (the row's key), ``id``, ``score`` and ``predicted`` (1 from ``threshold`` on) of every document.
 
     The models learn from the documents that ``labels`` marks (``doc_id``, ``toxic``), or from those of
     them for which ``training`` holds, a condition on ``id``.
     """
     marks = labels.where(column("toxic").isNotNull() & column("doc_id").isNotNull()).select(id_of("doc_id").alias("id"), column("toxic").cast("int").alias("toxic")).distinct()
     marks = marks if training is None else marks.where(training)
-    texts = id_and_text(documents)
+    texts = rows_and_text(documents)
     # the condition on both sides, so that other texts need not be shuffled
     of_interest = texts if training is None else texts.where(training)
     families, words = word_counts(of_interest.join(marks.hint("merge"), "id"))
     if not families[0].any() or not families[1].any():
-        return texts.select("id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+        return texts.select("row", "id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     found = kept(levels(texts, families, words), "toxic-levels")
     known = found.join(marks, "id")
     edges = known.agg(F.percentile_approx(F.when(F.col("toxic") == 0, F.col("level")), 0.999, 10_000), F.percentile_approx(F.when(F.col("toxic") == 1, F.col("level")), 0.05, 10_000)).first()
@@ -151,7 +151,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, training: Column | None =
     middle = edges[0] + 0.6 * gap
     odds = float(np.log(threshold / (1 - threshold)))
     score = 1 / (1 + F.exp(-(F.lit(odds) + (F.col("level") - F.lit(middle)) * F.lit(6 / gap))))
-    return found.select("id", score.alias("score"), (F.col("level") >= F.lit(middle)).cast("int").alias("predicted"))
+    return found.select("row", "id", score.alias("score"), (F.col("level") >= F.lit(middle)).cast("int").alias("predicted"))
 
 
 def held_out(name: str = "id") -> Column:

@@ -5,7 +5,7 @@ passages that stand earlier already are cut; what is left is packed into sequenc
 function of (spark, docs, folder) and works on what the stage before it wrote. All but the last return
 the columns of ``documents``.
 
-Rows without an id are kept like any other; a document of which nothing is left after cutting goes.
+Rows without an id, or sharing one, are judged each for itself; a document of which nothing is left after cutting goes.
 """
 
 from __future__ import annotations
@@ -14,33 +14,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqtraffic.llm import packing, quality, simhash, substring, tokens, toxicity
-from aqtraffic.llm.tables import id_of, kept, read
+from aqtraffic.llm.tables import kept, read, row_key
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in the column ``id``."""
-    return docs.join(ids.select(F.col("id").alias("_kept_id")), id_of("doc_id") == F.col("_kept_id"), "left_semi")
+def _only(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents whose key is in the column ``row``, with that key as ``_row``."""
+    return docs.withColumn("_row", row_key(docs)).join(found.select("row"), F.col("_row") == F.col("row"), "left_semi")
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     found = toxicity.toxicity(docs, read(spark, folder, "labels"), ~toxicity.held_out())
-    return _only(docs, found.where("predicted = 0"))
+    return _only(docs, found.where("predicted = 0")).drop("_row")
 
 
 def without_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     found = quality.quality_verdicts(docs).where("kept")
-    return _only(docs, found.select(id_of("doc_id").alias("id")))
+    return _only(docs, found).drop("_row")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     found = simhash.near_duplicates(docs, shingle=3, distance=2)
-    return _only(docs, found.where("id = group")).dropDuplicates()
+    return _only(docs, found.where("row = first_row")).dropDuplicates(["_row"]).drop("_row")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    cut = substring.without_repeats(docs, window=20).select("id", F.col("kept").alias("_text")).where("_text != ''")
-    others = docs.select(id_of("doc_id").alias("_id"), *(c for c in docs.columns if c not in ("text", "n_chars")))
-    joined = others.join(cut, F.col("_id") == F.col("id")).withColumns({"text": F.col("_text"), "n_chars": F.length("_text").cast("long")})
+    cut = substring.without_repeats(docs, window=20).select("row", F.col("kept").alias("_text")).where("_text != ''")
+    others = docs.select(row_key(docs).alias("_row"), *(c for c in docs.columns if c not in ("text", "n_chars"))).dropDuplicates(["_row"])
+    joined = others.join(cut, F.col("_row") == F.col("row")).withColumns({"text": F.col("_text"), "n_chars": F.length("_text").cast("long")})
     return joined.select(*docs.columns)
 
 

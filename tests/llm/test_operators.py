@@ -61,12 +61,30 @@ def test_repeated_passages(documents, rows, empty):
 def test_a_repeated_row_keeps_its_text_once(spark, parts):
     text = " ".join(f"w{k}" for k in range(30))
     docs = spark.createDataFrame([(7, text, "en", "s1", 0, "x")] * 2, SCHEMA).repartition(parts)
-    assert text in {r.kept for r in substring.without_repeats(docs).collect()}
+    assert sorted(r.kept for r in substring.without_repeats(docs).collect()) == ["", text]
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     one = corpus_pipeline.one_of_each_group(spark, docs, "")
     assert [r.text for r in corpus_pipeline.without_repeated_passages(spark, one, "").collect()] == [text]
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_rows_without_an_id_of_their_own_are_judged_each_for_itself(spark, shared_id):
+    passage = " ".join(f"p{k}" for k in range(100))
+    own = [" ".join(f"{name}{k}" for k in range(n)) for name, n in (("a", 300), ("b", 25), ("c", 120))]
+    texts = [f"{own[0]} {passage}", own[1], own[2]]
+    docs = spark.createDataFrame([(shared_id, t, "en", "s1", 0, "x") for t in texts] + [(9, passage, "en", "s1", 0, "x")], SCHEMA).repartition(2)
+    assert sorted(r.kept for r in substring.without_repeats(docs).collect()) == sorted([*texts, ""])
+    left = {bytes(r.kept).decode() for r in bytespans.without_repeated_bytes(docs, 300).collect()}
+    assert left == {f"{own[0]} ", own[1], own[2], ""}
+
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    alone = docs.where("doc_id is null or doc_id = 7")
+    one = corpus_pipeline.one_of_each_group(spark, alone, "")
+    assert sorted(r.text for r in one.collect()) == sorted(texts)
+    assert sorted(r.text for r in corpus_pipeline.without_repeated_passages(spark, alone, "").collect()) == sorted(texts)
+    assert sorted(r.text for r in corpus_pipeline.without_poor(spark, alone, "").collect()) == sorted([texts[0], texts[2]])
+
+
 def test_unchanged_texts_keep_their_white_space(documents, rows):
     got = {r.id: r for r in substring.without_repeats(documents).collect()}
     assert all(got[i].kept == (t or "") for i, t, *_ in rows if i is not None and not got[i].n_removed)
