@@ -114,6 +114,7 @@ def token_spans(spark: SparkSession, path: str) -> DataFrame:
     """From the files of a folder: ``id``, ``start`` (ids of all texts before), ``n_tokens`` and ``ids_crc32`` of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # a reused worker may still hold the tables that it wrote the files with
         for batch in batches:
             for name, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 before = 0
@@ -128,7 +129,9 @@ def token_spans(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(path).where("length > 0").select(F.element_at(F.split("path", "/"), -1).alias("path"), "content")
     spans = kept(files.mapInArrow(run, "file string, id long, start long, n_tokens long, ids_crc32 long"), "token-spans")
     totals = spans.groupBy(F.col("file").alias("of")).agg(F.sum("n_tokens").alias("n"))  # one row a file
-    before = totals.select("of", (F.sum("n").over(Window.orderBy("of")) - F.col("n")).alias("before"))
+    # names hold the task's number and the file's number within it, whose digits may differ in count
+    order = Window.orderBy(*(F.regexp_extract("of", r"^part-(\d+).*-c(\d+)", k).cast("long") for k in (1, 2)))
+    before = totals.select("of", (F.sum("n").over(order) - F.col("n")).alias("before"))
     return spans.join(before, F.col("file") == F.col("of")).select("id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 
 
