@@ -6,7 +6,7 @@ it. The header's size leads to the next block, and a fixed width leads to any to
 numpy unpacks whole blocks at once, or only the part that is asked for.
 
 Files are in ascending order of text id, by name and within. They are written and read by Spark, so
-they may lie in any store. A file holds a bounded number of blocks, and a block the ids of about 4 MB
+they may lie in any store. A file holds a bounded number of blocks, and a block the ids of about 2 MB
 of text (or of one longer text).
 
 Defined cases: null and empty texts have the end id alone; a null id is kept and comes first; rows
@@ -29,7 +29,7 @@ from .words import blocks
 
 HEADER = np.dtype([("bytes", "<u8"), ("texts", "<u8"), ("ids", "<u8"), ("bits", "<u4"), ("mark", "<u4")])
 MARK = 0x544F4B31
-BLOCKS_A_FILE = 16
+BLOCKS_A_FILE = 32
 
 
 def _period(bits: int) -> tuple[int, int]:
@@ -102,7 +102,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end: int)
         encode = encoder(tokenizer_file)
         bits = max(encode.size - 1, end).bit_length()
         for batch in batches:
-            for first, last, data, bounds in blocks(batch):
+            for first, last, data, bounds in blocks(batch, limit=2 << 20):
                 ids, firsts = with_end(*encode.encode(data, bounds), end)
                 yield pa.RecordBatch.from_arrays([pa.array([block(batch.column("id").slice(first, last - first).to_numpy(), ids, firsts, bits)], pa.binary())], ["block"])
 

@@ -18,8 +18,8 @@ import numpy as np
 from .words import hash_ranges, spread
 
 #: Places for known pieces, and the most ids that are remembered; they bound a task's memory.
-SLOTS = 1 << 22
-MOST_IDS = 1 << 24
+SLOTS = 1 << 21
+MOST_IDS = 1 << 23
 #: Last bytes of visible one-byte characters.
 _VISIBLE = np.isin(np.arange(256), np.arange(0x21, 0x7F))
 
