@@ -1,12 +1,4 @@
-"""Spatial matching: nearest neighbours in UTM metres, region containment, density grids.
-
-Nearest neighbour. When the candidate set is small (its size is counted first), the
-candidates travel inside the expression as a literal array, so every point finds its
-nearest candidates where it lies, with no shuffle and no join. A larger candidate set is
-matched through a grid: each cell carries the candidates of its 3x3 block, each point is
-joined to its own cell by an equi-join, and a match is accepted only if it is nearer than
-the block's edge (so no candidate outside the block could be nearer or tied). Points not
-settled are retried with doubled cells until the cell spans all the data.
+"""Spatial tables: candidates of the nearest match in UTM metres, region containment, density grids.
 
 Containment. Regions are spread over the grid cells their bounding box covers, with one
 row per cell listing its candidate regions; each point joins its cell and is tested by
@@ -15,125 +7,13 @@ even-odd ray casting against each candidate's rings.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import to_utm
 
-MAX_INLINE_CANDIDATES = 5000
-# Most candidate entries (each candidate appears in the 9 cells around it) sent to every task
-# in the grid match; a few narrow columns each, so tens of megabytes per copy at most.
-MAX_BROADCAST_BLOCK_ENTRIES = 500_000
-
-
-# ---------------------------------------------------------------- nearest neighbour
-
-def _nearest_expr(cands: Column, x: Column, y: Column) -> Column:
-    """Array of the candidates at minimal planar distance from (x, y), each with ``_d``.
-
-    One pass over the candidates keeps the best distance so far and every candidate tied
-    with it; a null coordinate matches nothing.
-    """
-    none = F.filter(F.transform(cands, lambda c: c.withField("_d", F.lit(0.0))), lambda c: F.lit(False))
-    start = F.struct(F.lit(float("inf")).alias("best"), none.alias("ties"))
-
-    def step(acc, c):
-        d = F.hypot(x - c["_x"], y - c["_y"])
-        cd = c.withField("_d", d)
-        return (F.when(d < acc["best"], F.struct(d.alias("best"), F.array(cd).alias("ties")))
-                .when(d == acc["best"], F.struct(acc["best"].alias("best"),
-                                                  F.concat(acc["ties"], F.array(cd)).alias("ties")))
-                .otherwise(acc))
-
-    return F.aggregate(cands, start, step)["ties"]
-
-
-def _literal_array(rows: list, fields: Sequence[str]) -> Column:
-    return F.array(*[F.struct(*[F.lit(r[f]).alias(f) for f in fields]) for r in rows])
-
-
-def nearest(points: DataFrame, candidates: DataFrame, payload: Sequence[str], x: str = "x", y: str = "y",
-            keep_unmatched: bool = True, max_inline: int = MAX_INLINE_CANDIDATES,
-            cell_m: float | None = None, max_broadcast_entries: int = MAX_BROADCAST_BLOCK_ENTRIES) -> DataFrame:
-    """Points with every candidate at minimal planar distance (ties all kept) and ``distance_meters``.
-
-    ``candidates`` has ``_x``, ``_y`` (metres) and the ``payload`` columns. A point with a null
-    coordinate gives one row with null payload when ``keep_unmatched`` is set, else none.
-    """
-    fields = ["_x", "_y", *payload]
-    cand = candidates.select(*fields).filter(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    # One bounded fetch both sizes the set and, when it is small, brings it to the expression.
-    rows = cand.limit(max_inline + 1).collect()
-    if len(rows) <= max_inline:
-        arr = _literal_array(rows, fields) if rows else F.array().cast(
-            "array<struct<" + ",".join(f"{f}:{t}" for f, t in _types(cand, fields)) + ",_d:double>>")
-        matches = _nearest_expr(arr, F.col(x), F.col(y)) if rows else arr
-        return _explode_matches(points, matches, payload, keep_unmatched)
-    return _nearest_grid(points, cand, payload, x, y, keep_unmatched, cell_m, max_broadcast_entries)
-
-
-def _types(df: DataFrame, fields: Sequence[str]):
-    return [(f, df.schema[f].dataType.simpleString()) for f in fields]
-
-
-def _explode_matches(points: DataFrame, matches: Column, payload: Sequence[str], keep_unmatched: bool) -> DataFrame:
-    explode = F.explode_outer if keep_unmatched else F.explode
-    out = points.select("*", explode(matches).alias("_m"))
-    return out.select(*points.columns, *[F.col(f"_m.{p}").alias(p) for p in payload],
-                      F.col("_m._d").alias("distance_meters"))
-
-
-def _nearest_grid(points: DataFrame, cand: DataFrame, payload: Sequence[str], x: str, y: str,
-                  keep_unmatched: bool, cell_m: float | None,
-                  max_broadcast_entries: int = MAX_BROADCAST_BLOCK_ENTRIES) -> DataFrame:
-    pts = points.checkpoint(eager=True)
-    located = pts.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-    ext = located.agg(F.min(x), F.max(x), F.min(y), F.max(y)).first()
-    cext = cand.agg(F.min("_x"), F.max("_x"), F.min("_y"), F.max("_y"), F.count(F.lit(1))).first()
-    span = math.hypot(max(ext[1], cext[1]) - min(ext[0], cext[0]), max(ext[3], cext[3]) - min(ext[2], cext[2]))
-    cell = cell_m or max(1.0, math.sqrt(max(span, 1.0) ** 2 / max(cext[4], 1)))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    settled: list[DataFrame] = []
-    pending = located
-    while True:
-        cx = F.floor(F.col("_x") / cell)
-        cy = F.floor(F.col("_y") / cell)
-        blocks = (cand.select("*", F.explode(offsets).alias("_o"))
-                  .select((cx + F.col("_o.dx")).alias("_cx"), (cy + F.col("_o.dy")).alias("_cy"),
-                          F.struct(*[F.col(f) for f in ["_x", "_y", *payload]]).alias("_c"))
-                  .groupBy("_cx", "_cy").agg(F.collect_list("_c").alias("_cands")))
-        probe = pending.select("*", F.floor(F.col(x) / cell).alias("_cx"), F.floor(F.col(y) / cell).alias("_cy"))
-        # Broadcast keeps a crowded cell's points spread over their own tasks; a larger block
-        # table is shuffled, and adaptive execution splits crowded cells.
-        if 9 * cext[4] <= max_broadcast_entries:
-            blocks = F.broadcast(blocks)
-        joined = probe.join(blocks, ["_cx", "_cy"], "left").withColumn(
-            "_best", _nearest_expr(F.col("_cands"), F.col(x), F.col(y)))
-        ok = F.coalesce((F.size("_best") > 0) & (F.get(F.col("_best"), 0)["_d"] < F.lit(cell)), F.lit(False))
-        last = cell >= span
-        done = joined if last else joined.filter(ok)
-        settled.append(_explode_matches(done.drop("_cx", "_cy", "_cands"), F.col("_best"), payload, False)
-                       .drop("_best"))
-        if last:
-            break
-        pending = joined.filter(~ok).select(*located.columns).checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        cell *= 2.0
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    if keep_unmatched:
-        nulls = pts.filter(F.col(x).isNull() | F.col(y).isNull()).select(
-            *pts.columns, *[F.lit(None).cast(t).alias(p) for p, t in _types(cand, payload)],
-            F.lit(None).cast("double").alias("distance_meters"))
-        out = out.unionByName(nulls)
-    return out
 
+# ---------------------------------------------------------------- candidates of the nearest match
 
 def station_candidates(stations: DataFrame, zone: int = 44) -> DataFrame:
     """Stations as nearest-neighbour candidates, keeping the stored name and position."""

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.clean import clean_traffic_points
+from ..operators import clean as C
 from ..operators.ingest import ingest_air_readings, ingest_stations, ingest_traffic_frames
-from ..sources.tables import read_table
+from ..sources.files import sink_parquet
+from ..sources.tables import read_parquet, read_table
+from .saved import saved_step
 
 
 def raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,12 +29,30 @@ def split_frames(spark: SparkSession, folder: str, split: str) -> DataFrame:
     return ingest_traffic_frames(frames)
 
 
-def clean_points(spark: SparkSession, folder: str, split: str = "train", with_row_id: bool = False) -> DataFrame:
-    return clean_traffic_points(split_frames(spark, folder, split), split, with_row_id=with_row_id)
+def write_clean_points(spark: SparkSession, folder: str, split: str, out: str) -> None:
+    """The clean points of one split, with a report of nulls before and after filling."""
+    # The typed split feeds three passes (column check, cleaning, null report); writing it once
+    # costs one scan and one de-duplication shuffle instead of three.
+    sink_parquet(split_frames(spark, folder, split), f"{out}/typed")
+    typed = read_parquet(spark, f"{out}/typed")
+    C.check_folder_columns(typed, split)
+    sink_parquet(C.clean_traffic_points(typed, split), f"{out}/points")
+    points = read_parquet(spark, f"{out}/points")
+    sink_parquet(C.fill_report(C.split_rows(typed, split), points).coalesce(1), f"{out}/null_report")
+
+
+def clean_points(spark: SparkSession, folder: str, split: str = "train") -> DataFrame:
+    """Clean points of one split, cleaned once for each state of the input files and then read by every job."""
+    out = saved_step(spark, folder, f"clean_points_{split}", split, lambda out: write_clean_points(spark, folder, split, out),
+                     tables=("traffic_frames",))
+    return read_parquet(spark, f"{out}/points")
 
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest_air_readings(raw(spark, folder, "air_readings"))
+    """Clean long readings, also cleaned once for each state of the input files."""
+    out = saved_step(spark, folder, "clean_readings", None, lambda out: sink_parquet(ingest_air_readings(raw(spark, folder, "air_readings")), f"{out}/readings"),
+                     tables=("air_readings",))
+    return read_parquet(spark, f"{out}/readings")
 
 
 def stations(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from ..functions.text import collapse_ws
 from ..functions.timefmt import hour_of
 from ..operators import spatial as G
 from ..operators.ingest import ingest_boundaries as region_table
+from ..operators.nearest import nearest
 from ..session import new_output_dir
 from ..sources.files import sink_parquet, sink_points_wkt
 from ..sources.tables import read_parquet
@@ -53,7 +54,7 @@ def utm_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def station_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean point with its nearest station(s) by planar UTM distance, ties kept."""
     cands = G.station_candidates(raw(spark, folder, "stations"))
-    matched = G.nearest(_projected_points(spark, folder), cands,
+    matched = nearest(_projected_points(spark, folder), cands,
                         ["site_name", "station_latitude", "station_longitude"])
     return matched.select(*STATION_MATCH_COLUMNS)
 
@@ -84,7 +85,7 @@ def _pm25_readings(spark: SparkSession, folder: str) -> DataFrame:
 def _nearest_positions(spark: SparkSession, folder: str, positions: DataFrame, payload: list[str],
                        keep_unmatched: bool) -> DataFrame:
     cands = G.position_candidates(positions, "reading_latitude", "reading_longitude")
-    return G.nearest(_projected_points(spark, folder), cands, ["reading_latitude", "reading_longitude", *payload],
+    return nearest(_projected_points(spark, folder), cands, ["reading_latitude", "reading_longitude", *payload],
                      keep_unmatched=keep_unmatched)
 
 
@@ -141,6 +142,15 @@ def distance_pm25_correlation(spark: SparkSession, folder: str) -> DataFrame:
                                          F.col("sxy")).alias("r"))
 
 
+def grid_nearest_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean point with its nearest roadside sensor(s) out of the whole register, ties kept."""
+    sensors = raw(spark, folder, "sensors").select("sensor_id", F.col("latitude").alias("sensor_latitude"),
+                                                   F.col("longitude").alias("sensor_longitude"))
+    cands = G.position_candidates(sensors, "sensor_latitude", "sensor_longitude")
+    matched = nearest(_projected_points(spark, folder), cands, ["sensor_id", "sensor_latitude", "sensor_longitude"])
+    return matched.select("source", "line_no", "sensor_id", "sensor_latitude", "sensor_longitude", "distance_meters")
+
+
 def station_mean_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Mean distance and number of matched points per station."""
     m = station_matches(spark, folder).filter(F.col("site_name").isNotNull())
@@ -258,6 +268,21 @@ station_match AS (
 TRAFFIC_NEAREST_STATION_SQL = with_ctes(clean_points_cte(), _STATION_MATCH_CTE,
                                         query="SELECT * FROM station_match")
 
+_NX, _NY = utm_sql("n.latitude", "n.longitude")
+
+GRID_NEAREST_STATION_SQL = with_ctes(
+    clean_points_cte(),
+    f"""pairs AS (
+    SELECT c.source, c.line_no, n.sensor_id, n.latitude AS sensor_latitude, n.longitude AS sensor_longitude,
+           sqrt((px - nx) ** 2 + (py - ny) ** 2) AS d
+    FROM (SELECT *, {_PX} AS px, {_PY} AS py FROM clean c WHERE latitude IS NOT NULL AND longitude IS NOT NULL) c,
+         (SELECT *, {_NX} AS nx, {_NY} AS ny FROM sensors n WHERE latitude IS NOT NULL AND longitude IS NOT NULL) n)""",
+    query="""SELECT source, line_no, sensor_id, sensor_latitude, sensor_longitude, d AS distance_meters
+             FROM (SELECT *, min(d) OVER (PARTITION BY source, line_no) AS best FROM pairs) WHERE d <= best + 1e-7
+             UNION ALL
+             SELECT source, line_no, NULL, NULL, NULL, NULL FROM clean
+             WHERE latitude IS NULL OR longitude IS NULL""")
+
 STATION_MEAN_DISTANCE_SQL = with_ctes(
     clean_points_cte(), _STATION_MATCH_CTE,
     query="""SELECT site_name, avg(distance_meters) AS mean_distance_meters, count(*) AS points

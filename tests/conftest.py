@@ -12,7 +12,7 @@ import pytest
 
 from aqtraffic.session import build_session
 
-TABLES = ["traffic_frames", "air_readings", "stations", "boundaries", "uploads"]
+TABLES = ["traffic_frames", "air_readings", "stations", "boundaries", "uploads", "sensors"]
 
 
 def data_root() -> str:

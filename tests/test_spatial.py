@@ -1,4 +1,4 @@
-"""Nearest neighbours (inline and grid paths) and polygon containment against brute force."""
+"""Nearest neighbours and polygon containment against brute force."""
 
 import math
 import random
@@ -6,7 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from aqtraffic.operators import nearest as nearest_module
 from aqtraffic.operators import spatial as G
+from aqtraffic.operators.nearest import nearest
+from aqtraffic.plans import space
+
+from .conftest import assert_same_rows, duck
 
 
 def _brute(points, cands):
@@ -30,25 +35,35 @@ def _data():
     return points, cands
 
 
-def _run(spark, max_inline, cell_m=None, max_broadcast_entries=G.MAX_BROADCAST_BLOCK_ENTRIES):
-    points, cands = _data()
-    p = spark.createDataFrame(points, "pid long, x double, y double")
+def _run(spark, sent, points, cands):
+    p = spark.createDataFrame(points, "pid long, x double, y double").repartition(3)
     c = spark.createDataFrame(cands, "name string, _x double, _y double")
-    got = G.nearest(p, c, ["name"], max_inline=max_inline, cell_m=cell_m,
-                    max_broadcast_entries=max_broadcast_entries).collect()
+    got = nearest(p, c, ["name"], sent=sent).collect()
     return {(r.pid, r.name, None if r.distance_meters is None else round(r.distance_meters, 6)) for r in got}
 
 
-def test_inline_nearest_matches_brute_force(spark):
+@pytest.mark.parametrize("sent", [1_000_000, 40, 7])
+def test_nearest_matches_brute_force(spark, monkeypatch, sent):
+    """With all positions in every task, and dealt into cells whose points are split as well."""
+    monkeypatch.setattr(nearest_module, "POINTS", 50)
     points, cands = _data()
-    assert _run(spark, max_inline=5000) == _brute(points, cands)
+    assert _run(spark, sent, points, cands) == _brute(points, cands)
+
 
+@pytest.mark.parametrize("sent", [1_000_000, 100])
+def test_nearest_in_a_crowd_with_outliers(spark, sent):
+    rnd = random.Random(5)
+    cands = [(f"c{i}", round(rnd.gauss(0, 3), 1), round(rnd.gauss(0, 3), 1)) for i in range(900)]
+    cands += [("far", 1e6, -1e6), ("nowhere", None, 1.0), ("odd", float("nan"), 1.0)]
+    points = [(i, rnd.gauss(0, 4), rnd.gauss(0, 4)) for i in range(300)] + [(900, 9e5, -2e6), (901, float("nan"), 0.0)]
+    located = [(pid, None if x is None or math.isnan(x) else x, y) for pid, x, y in points]
+    assert _run(spark, sent, points, cands) == _brute(located, cands[:-2])
 
-@pytest.mark.parametrize("max_broadcast_entries", [G.MAX_BROADCAST_BLOCK_ENTRIES, 0])
-def test_grid_nearest_matches_brute_force(spark, max_broadcast_entries):
+
+def test_nearest_without_points_or_candidates(spark):
     points, cands = _data()
-    got = _run(spark, max_inline=0, cell_m=150.0, max_broadcast_entries=max_broadcast_entries)
-    assert got == _brute(points, cands)
+    assert _run(spark, 1000, [], cands) == _run(spark, 7, [], cands) == set()
+    assert _run(spark, 1000, points, []) == {(pid, None, None) for pid, _, _ in points}
 
 
 def _square(x0, y0, x1, y1):
@@ -80,3 +95,7 @@ def test_density_grid_counts(spark):
     got = {(r.cell_x, r.cell_y): r.points for r in G.density_grid(df, 500.0).collect()}
     assert got == {(0, 0): 2, (1, 0): 1, (-1, 0): 1}
     assert df.select(F.count("*")).first()[0] == sum(got.values())
+
+
+def test_nearest_sensor_of_a_register(spark, sf0001):
+    assert_same_rows(space.grid_nearest_station(spark, sf0001), duck(sf0001), space.GRID_NEAREST_STATION_SQL)
