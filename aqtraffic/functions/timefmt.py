@@ -85,17 +85,12 @@ def parse_reading_time(date_col, time_col) -> Column:
 
 
 def clean_timestamp(c) -> Column:
-    """Text timestamp cut at its first dot and parsed; bad text gives null (truncates, never rounds)."""
+    """Text ``yyyy-MM-dd HH:mm:ss`` with any fraction cut off (never rounded); other text gives null."""
     t = F.substring_index(strip_ws(c), ".", 1)
-    shape = r"^\d{4}-\d{2}-\d{2}[ T]\d{1,2}:\d{2}(:\d{2})?$"
+    shape = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
     return F.when(F.coalesce(t.rlike(shape), F.lit(False)), t.try_cast("timestamp_ntz"))
 
 
-def parse_iso(c) -> Column:
-    """ISO text read back from a file, as ``timestamp_ntz``."""
-    return _col(c).try_cast("timestamp_ntz")
-
-
 def hour_of(c) -> Column:
     return F.hour(_col(c)).cast("int")
 
