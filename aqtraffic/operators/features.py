@@ -88,7 +88,7 @@ def train_test_split(df: DataFrame, test_share: float = 0.2, seed: int = 42, key
 
 
 def to_sequences(df: DataFrame, layout: str = "steps", features: Sequence[str] = FEATURES,
-                 label: str = LABEL) -> DataFrame:
+                 label: str = LABEL, keys: Sequence[str] = ("ts_second",)) -> DataFrame:
     """Each row as recurrent-model input: ``steps`` gives one value per step, ``channels`` one step."""
     vals = [F.col(c).cast("double") for c in features]
     if layout == "steps":
@@ -97,4 +97,4 @@ def to_sequences(df: DataFrame, layout: str = "steps", features: Sequence[str] =
         x = F.array(F.array(*vals))
     else:
         raise ValueError("layout must be 'steps' or 'channels'")
-    return df.select("ts_second", x.alias("x"), F.col(label).cast("double").alias("label"))
+    return df.select(*keys, x.alias("x"), F.col(label).cast("double").alias("label"))

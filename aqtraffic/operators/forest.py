@@ -70,8 +70,8 @@ def leading_trees(model: PipelineModel, count: int) -> PipelineModel:
     return PipelineModel([*model.stages[:-1], RandomForestRegressionModel(fewer)])
 
 
-def cross_validate(data: DataFrame, settings: Sequence[tuple], folds: int, seed: int = 42) -> dict[tuple, float]:
-    """Mean R^2 over the folds in ``_fold`` of each (num_trees, max_depth, min_split, min_leaf).
+def cross_validate(data: DataFrame, settings: Sequence[tuple], folds: int, seed: int = 42, metric: str = "r2") -> dict[tuple, float]:
+    """Mean R^2 (or other ``metric``) over the folds in ``_fold`` of each (num_trees, max_depth, min_split, min_leaf).
 
     Settings that give the same forest share one fit. The scores of fewer trees are those of
     the leading trees of the largest forest. A depth limit that the trees grown under the
@@ -92,8 +92,8 @@ def cross_validate(data: DataFrame, settings: Sequence[tuple], folds: int, seed:
                 model = fit_forest(train, num_trees=most, max_depth=depth, min_leaf=leaf, seed=seed)
                 deepest = max(tree.depth for tree in model.stages[-1].trees)
                 preds = [predict(leading_trees(model, n), test, name=str(n)) for n in sizes]
-                r2 = {r["model"]: r["r2"] for r in regression_metrics(reduce(DataFrame.unionByName, preds)).collect()}
-                by_trees = {n: r2.get(str(n)) or 0.0 for n in sizes}
+                found = {r["model"]: r[metric] for r in regression_metrics(reduce(DataFrame.unionByName, preds)).collect()}
+                by_trees = {n: found.get(str(n)) or 0.0 for n in sizes}
             scores |= {(n, depth, leaf): by_trees[n] for n in sizes}
         return scores
 

@@ -14,7 +14,7 @@ per-shard step: a plain forward pass, backpropagation through time and the Adam
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -286,13 +286,13 @@ def valid_loss(rows: list, trial: int) -> float | None:
 
 
 def predict(df: DataFrame, weights: dict[int, np.ndarray], configs: dict[int, LstmConfig],
-            key: str = "ts_second") -> DataFrame:
-    """Predictions of each trial's weights for every row: (trial, key, actual, predicted)."""
+            keys: Sequence[str] = ("ts_second",)) -> DataFrame:
+    """Predictions of each trial's weights for every row: (trial, keys, actual, predicted)."""
     sc = df.sparkSession.sparkContext
     _single_threaded_workers(sc)
     bc = sc.broadcast({t: (configs[t], np.asarray(w, PRECISION)) for t, w in weights.items()})
-    flat = df.select(key, F.flatten("x").alias("x"), "label")
-    key_type = df.schema[key].dataType.simpleString()
+    flat = df.select(*keys, F.flatten("x").alias("x"), "label")
+    key_types = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -300,10 +300,10 @@ def predict(df: DataFrame, weights: dict[int, np.ndarray], configs: dict[int, Ls
                 continue
             for trial, (cfg, vec) in bc.value.items():
                 pred, _ = forward(vec, cfg, _arrays(pdf, cfg)[0])
-                yield pd.DataFrame({"trial": trial, key: pdf[key], "actual": pdf["label"].astype(np.float64),
+                yield pd.DataFrame({"trial": trial, **{k: pdf[k] for k in keys}, "actual": pdf["label"].astype(np.float64),
                                     "predicted": pred.astype(np.float64)})
 
-    return flat.mapInPandas(score, f"trial int, {key} {key_type}, actual double, predicted double")
+    return flat.mapInPandas(score, f"trial int, {key_types}, actual double, predicted double")
 
 
 def _single_threaded_workers(sc) -> None:

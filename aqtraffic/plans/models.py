@@ -8,6 +8,7 @@ every fit reads it from there.
 from __future__ import annotations
 
 import json
+import math
 import random
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -161,6 +162,17 @@ def load_lstm(spark: SparkSession, path: str):
     return np.array(row["weights"]), L.LstmConfig(**json.loads(row["config"]))
 
 
+def lstm_channel_curves(spark: SparkSession, folder: str, epochs: int = 100) -> DataFrame:
+    """Learning curves of the study's second LSTM, which reads all features in one step; weights and test predictions are saved."""
+    def make(out: str) -> None:
+        train, test = (FT.to_sequences(df, "channels") for df in _train_test(spark, folder))
+        history = _train_lstm(spark, train, test, L.LstmConfig(steps=1, channels=len(FEATURES)), epochs, out)
+        sink_parquet(spark.createDataFrame([(e, tl, vl) for _, e, tl, vl in history],
+                                           "epoch int, train_loss double, valid_loss double").coalesce(1), f"{out}/history")
+
+    return read_parquet(spark, f"{saved_step(spark, folder, 'lstm_channels', [SEED, epochs], make)}/history")
+
+
 def lstm_train_predict(spark: SparkSession, folder: str) -> DataFrame:
     """The study's two-layer LSTM trained data-parallel for 50 epochs; its test predictions."""
     return read_parquet(spark, f"{_lstm(spark, folder)}/predictions").select(*PRED_COLUMNS)
@@ -312,13 +324,63 @@ def lstm_random_search(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, f"{tuned_lstm(spark, folder)}/search")
 
 
+def unseen_hours_comparison(spark: SparkSession, folder: str, settings: list[tuple] | None = None, trials: int = 10,
+                            epochs: int = 10, final_epochs: int = 50, out_dir: str | None = None) -> DataFrame:
+    """Both model families tuned on validation hours, then compared once on test hours that nothing has seen.
+
+    Hours are whole: no hour of day has rows in two parts. Scaler bounds come from the train hours alone. Every
+    trial with its validation error, both retrained models and the test predictions are written.
+    """
+    out, settings = out_dir or new_output_dir(spark, "unseen_hours"), settings or RF.grid()
+    schema = ("model string, settings string, train_hours long, valid_hours long, test_hours long, test_rows long, "
+              "valid_mse double, test_mse double, test_r2 double")
+    rows = RF.complete_rows(read_parquet(spark, f"{model_inputs(spark, folder)[2]}/features"))
+    hours = [r["hour"] for r in rows.select("hour").distinct().orderBy(F.xxhash64(F.lit(SEED), "hour"), "hour").collect()]
+    share = math.ceil(len(hours) / 5)
+    parts = {"test": hours[:share], "valid": hours[share: 2 * share], "train": hours[2 * share:]}
+    if not parts["train"]:
+        return spark.createDataFrame([], schema)
+    bounds = FT.bounds_dict(FT.fit_minmax(rows.where(F.col("hour").isin(parts["train"]))))
+    part = F.when(F.hour("ts_second").isin(parts["test"]), "test").when(F.hour("ts_second").isin(parts["valid"]), "valid").otherwise("train")
+    # At most one row per second of the day, read by many parallel fits.
+    sink_parquet(FT.apply_minmax(rows, {c: bounds[c] for c in SCALED_COLUMNS}).withColumn("part", part).coalesce(1), f"{out}/rows")
+    scaled = read_parquet(spark, f"{out}/rows")
+    train, valid, test = (scaled.where(F.col("part") == p) for p in ("train", "valid", "test"))
+    unit = (bounds[LABEL][1] - bounds[LABEL][0]) ** 2 or 1.0  # squared label units of a scaled error
+
+    errors = RF.cross_validate(scaled.where("part != 'test'").withColumn("_fold", (F.col("part") == "train").cast("int")), settings, 1, SEED, metric="mse")
+    forest = min(settings, key=lambda s: (errors[s], s))
+    table = lstm_trials(trials)
+    sequences = {p: FT.to_sequences(df) for p, df in (("train", train), ("valid", valid), ("test", test), ("both", train.unionByName(valid)))}
+    _, history = L.fit(sequences["train"], sequences["valid"], {t[0]: _trial_config(t) for t in table}, epochs, seed=SEED)
+    losses = {t: float(loss) for t, e, _, loss in history if e == epochs}
+    network = min(table, key=lambda t: (losses[t[0]], t[0]))
+    tried = [("forest", forest_text(s), errors[s] * unit, s == forest) for s in settings] + [("lstm", lstm_text(t), losses[t[0]] * unit, t == network) for t in table]
+    sink_parquet(spark.createDataFrame(tried, "model string, settings string, valid_mse double, is_best boolean").coalesce(1), f"{out}/trials")
+
+    _save_forest(spark, RF.fit_forest(train.unionByName(valid), num_trees=forest[0], max_depth=forest[1], min_split=forest[2], min_leaf=forest[3], seed=SEED), test, f"{out}/forest")
+    _train_lstm(spark, sequences["both"], sequences["test"], _trial_config(network), final_epochs, f"{out}/lstm")
+    predicted = read_parquet(spark, f"{out}/forest/predictions").select(*PRED_COLUMNS).unionByName(read_parquet(spark, f"{out}/lstm/predictions").select(*PRED_COLUMNS))
+    best = read_parquet(spark, f"{out}/trials").where("is_best").select(F.col("model").alias("_m"), "settings", "valid_mse")
+    counts = [F.lit(len(parts[p])).cast("long").alias(f"{p}_hours") for p in ("train", "valid", "test")]
+    return E.regression_metrics(predicted).join(best, F.col("model") == F.col("_m")).select(
+        "model", "settings", *counts, F.col("n").alias("test_rows"), "valid_mse", (F.col("mse") * unit).alias("test_mse"), F.col("r2").alias("test_r2"))
+
+
+def forest_text(setting: Sequence) -> str:
+    return ", ".join(f"{name}={v}" for name, v in zip(["num_trees", "max_depth", "min_split", "min_leaf"], setting))
+
+
+def lstm_text(trial: Sequence) -> str:
+    """The settings of a trial, whose first value is its number."""
+    return ", ".join(f"{name}={v}" for name, v in zip(["units1", "units2", "dropout1", "dropout2", "dense_units", "learning_rate"], trial[1:]))
+
+
 def best_trial(spark: SparkSession, folder: str) -> DataFrame:
     """The best setting of each search as ``name=value`` text with its score."""
     f = forest_grid_search(spark, folder).filter("is_best").first()
     lt = lstm_random_search(spark, folder).filter("is_best").first()
-    fs = ", ".join(f"{c}={f[c]}" for c in ["num_trees", "max_depth", "min_split", "min_leaf"])
-    ls = ", ".join(f"{c}={lt[c]}" for c in ["units1", "units2", "dropout1", "dropout2", "dense_units",
-                                              "learning_rate"])
+    fs, ls = forest_text(f), lstm_text(lt)
     return spark.createDataFrame([("forest", fs, float(f["mean_r2"])), ("lstm", ls, float(lt["val_loss"]))],
                                  "model string, settings string, score double")
 

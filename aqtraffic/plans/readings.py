@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.categories import aqi_category, colour_band
 from ..functions.text import collapse_ws
+from ..operators import episodes as EP
 from ..operators import ingest as I
 from ..operators import summaries as S
 from ..session import new_output_dir
@@ -34,6 +35,12 @@ def readings_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return I.readings_coverage(clean_readings(spark, folder))
 
 
+def pollution_episodes(spark: SparkSession, folder: str, limit: float = 100.0) -> DataFrame:
+    """Each location's unbroken runs of PM2.5 levels above ``limit`` (the upper end of the category Moderate)."""
+    runs = EP.runs_above(EP.highest_levels(clean_readings(spark, folder), "PM2.5"), limit)
+    return runs.select("location", "start_ts", "end_ts", "readings", "peak", "mean_level")
+
+
 def pollutant_trend(spark: SparkSession, folder: str, grain: str = "day") -> DataFrame:
     """Mean level with a 95% band per day (or hour of day) and pollutant."""
     return S.pollutant_trend(clean_readings(spark, folder), grain)
@@ -89,6 +96,15 @@ def reading_location_match(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference statements (DuckDB)
 
+POLLUTION_EPISODES_SQL = with_ctes(
+    CLEAN_READINGS_CTE,
+    """levels AS (SELECT location, ts, max(value) AS level FROM readings
+                  WHERE indicator = 'PM2.5' AND value IS NOT NULL GROUP BY 1, 2)""",
+    """placed AS (SELECT *, row_number() OVER (PARTITION BY location ORDER BY ts)
+                           - row_number() OVER (PARTITION BY location, level > 100 ORDER BY ts) AS island FROM levels)""",
+    query="""SELECT location, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS readings, max(level) AS peak,
+                    avg(level) AS mean_level FROM placed WHERE level > 100 GROUP BY location, island""")
+
 _NAME_SQL = "regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
 
 INGEST_AIR_READINGS_SQL = with_ctes(CLEAN_READINGS_CTE, query="SELECT * FROM readings")

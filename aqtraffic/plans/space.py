@@ -253,7 +253,7 @@ SELECT trim(region_name, ' \t\n\x0b\f\r') AS region_name, polygons,
        list_max(list_transform(flatten(flatten(polygons)), lambda v: v[2])) AS max_lat
 FROM boundaries"""
 
-_STATION_MATCH_CTE = f"""pairs AS (
+STATION_MATCH_CTE = f"""pairs AS (
     SELECT c.source, c.line_no, c.ts, c.latitude, c.longitude, s.site_name, s.latitude AS station_latitude,
            s.longitude AS station_longitude, sqrt(({_PX} - {_SX}) ** 2 + ({_PY} - {_SY}) ** 2) AS d
     FROM clean c, stations s WHERE c.latitude IS NOT NULL AND c.longitude IS NOT NULL),
@@ -265,7 +265,7 @@ station_match AS (
     SELECT source, line_no, ts, latitude, longitude, NULL, NULL, NULL, NULL FROM clean
     WHERE latitude IS NULL OR longitude IS NULL)"""
 
-TRAFFIC_NEAREST_STATION_SQL = with_ctes(clean_points_cte(), _STATION_MATCH_CTE,
+TRAFFIC_NEAREST_STATION_SQL = with_ctes(clean_points_cte(), STATION_MATCH_CTE,
                                         query="SELECT * FROM station_match")
 
 _NX, _NY = utm_sql("n.latitude", "n.longitude")
@@ -284,25 +284,25 @@ GRID_NEAREST_STATION_SQL = with_ctes(
              WHERE latitude IS NULL OR longitude IS NULL""")
 
 STATION_MEAN_DISTANCE_SQL = with_ctes(
-    clean_points_cte(), _STATION_MATCH_CTE,
+    clean_points_cte(), STATION_MATCH_CTE,
     query="""SELECT site_name, avg(distance_meters) AS mean_distance_meters, count(*) AS points
              FROM station_match WHERE site_name IS NOT NULL GROUP BY 1""")
 
 STATION_MARKERS_SQL = with_ctes(
-    clean_points_cte(), _STATION_MATCH_CTE,
+    clean_points_cte(), STATION_MATCH_CTE,
     query="""SELECT s.site_name, s.latitude, s.longitude, count(m.site_name) AS matched_points,
                     count(m.site_name) > 0 AS matched
              FROM stations s LEFT JOIN station_match m ON s.site_name = m.site_name
              GROUP BY s.site_name, s.latitude, s.longitude""")
 
 STATION_TRAFFIC_HOURLY_SQL = with_ctes(
-    clean_points_cte(), _STATION_MATCH_CTE,
+    clean_points_cte(), STATION_MATCH_CTE,
     query="""SELECT site_name, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS points,
                     avg(distance_meters) AS mean_distance_meters
              FROM station_match WHERE site_name IS NOT NULL GROUP BY 1, 2""")
 
 STATION_HOURLY_CORRELATION_SQL = with_ctes(
-    clean_points_cte(), _STATION_MATCH_CTE, CLEAN_READINGS_CTE,
+    clean_points_cte(), STATION_MATCH_CTE, CLEAN_READINGS_CTE,
     """tr AS (SELECT site_name, hour(ts) AS hour, count(*) AS cnt FROM station_match
               WHERE site_name IS NOT NULL GROUP BY 1, 2)""",
     """lv AS (SELECT s.site_name, hour(r.ts) AS hour, r.indicator, avg(r.value) AS lvl

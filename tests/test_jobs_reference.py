@@ -2,7 +2,7 @@
 
 import pytest
 
-from aqtraffic.plans import hourly, models, readings, space, traffic, uploads
+from aqtraffic.plans import hourly, models, readings, space, stations, traffic, uploads
 
 from .conftest import assert_same_rows, duck
 
@@ -19,6 +19,7 @@ JOBS = [
     (space, "ingest_stations"), (space, "ingest_boundaries"), (space, "traffic_utm_points"), (space, "traffic_nearest_station"), (space, "nearest_pm25_summary"),
     (space, "distance_pm25_correlation"), (space, "station_mean_distance"), (space, "station_markers"),
     (space, "station_traffic_hourly"), (space, "station_hourly_correlation"), (space, "density_grid"),
+    (readings, "pollution_episodes"), (stations, "station_hour_join_stats"), (stations, "traffic_point_exposure"),
     (uploads, "upload_validation_report"), (uploads, "upload_pivot_strict"), (uploads, "merge_uploads"),
     (models, "build_feature_table"), (models, "minmax_scale_features"), (models, "to_sequences"),
 ]

@@ -157,3 +157,61 @@ def test_tuned_models_reload_and_score(spark, monkeypatch):
     assert scores.filter(F.col("forest_pm25").isNotNull() != F.col("lstm_pm25").isNotNull()).count() == 0
     assert scoring.prediction_points(spark, folder).count() <= scores.filter("forest_pm25 IS NOT NULL").count()
     assert scoring.prediction_histogram(spark, folder).count() > 0
+
+
+def test_saved_models_score_without_training(spark, monkeypatch, tmp_path):
+    """A bundle scores in another session, and nothing is trained for it."""
+    from aqtraffic.plans import models, scoring
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("TEST_DATA_DIR is not set")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    parts = scoring.Bundle(models.tuned_forest(spark, folder, settings=[(2, 30, 2, 1), (4, 30, 2, 1), (4, 10, 5, 2)], folds=2),
+                           models.tuned_lstm(spark, folder, trials=2, epochs=1, final_epochs=1), models.model_inputs(spark, folder)[2])
+    bundle = scoring.export_bundle(spark, parts, f"{tmp_path}/bundle")
+
+    def never(*args, **kwargs):
+        raise AssertionError("a given bundle must not lead to training")
+
+    for module, name in ((RF, "fit_forest"), (L, "fit"), (scoring, "saved_bundle"), (models, "model_inputs")):
+        monkeypatch.setattr(module, name, never)
+    first, again = (sorted(scoring.saved_model_accuracy(s, folder, bundle).collect()) for s in (spark, spark.newSession()))
+    assert first == again and {r.model for r in first} == {"forest", "lstm"}
+    assert sorted((r.location, r.rows) for r in first if r.model == "forest") == sorted((r.location, r.rows) for r in first if r.model == "lstm")
+    assert all(r.mae >= abs(r.bias) - 1e-9 and 0 <= r.same_category <= 1 for r in first)
+    scored = scoring.score_with_bundle(spark, scoring.raw(spark, folder, "uploads"), parts)[0].where("forest_pm25 IS NOT NULL")
+    assert scored.count() >= sum(r.rows for r in first if r.model == "forest") > 0
+
+
+def test_accuracy(spark):
+    from aqtraffic.operators.scoring import accuracy
+    rows = [("a", 40.0, 60.0, 45.0), ("a", 60.0, 55.0, 70.0), ("a", None, 1.0, 1.0), ("b", 10.0, None, None)]
+    found = accuracy(spark.createDataFrame(rows, "location string, measured double, forest_pm25 double, lstm_pm25 double")).collect()
+    assert sorted(map(tuple, found)) == [("forest", "a", 2, 12.5, 7.5, 0.5), ("lstm", "a", 2, 7.5, 7.5, 1.0)]
+
+
+def test_comparison_on_unseen_hours(spark, tmp_path):
+    from aqtraffic.plans import models
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("TEST_DATA_DIR is not set")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    found = {r.model: r for r in models.unseen_hours_comparison(spark, folder, [(2, 30, 2, 1), (3, 5, 2, 1)], 2, 1, 1, f"{tmp_path}/out").collect()}
+    rows = spark.read.parquet(f"{tmp_path}/out/rows").withColumn("hour", F.hour("ts_second"))
+    assert rows.select("hour").distinct().count() == rows.select("hour", "part").distinct().count()  # hours are whole
+    bounds = rows.where("part = 'train'").agg(F.min("traffic_count"), F.max("traffic_count")).first()
+    assert tuple(bounds) == (0.0, 1.0)
+    sizes = {r.part: r.n for r in rows.groupBy("part").agg(F.count_distinct("hour").alias("n")).collect()}
+    trials = spark.read.parquet(f"{tmp_path}/out/trials").collect()
+    assert len(trials) == 4 and set(found) == {"forest", "lstm"}
+    for name, r in found.items():
+        assert (r.train_hours, r.valid_hours, r.test_hours) == (sizes["train"], sizes["valid"], sizes["test"])
+        assert r.test_rows == rows.where("part = 'test'").count()
+        assert r.valid_mse == min(t.valid_mse for t in trials if t.model == name) and r.settings in {t.settings for t in trials if t.is_best}
+
+
+def test_channel_curves(spark):
+    from aqtraffic.plans import models
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("TEST_DATA_DIR is not set")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    curve = models.lstm_channel_curves(spark, folder, epochs=3).orderBy("epoch").collect()
+    assert [r.epoch for r in curve] == [1, 2, 3] and curve[-1].train_loss < curve[0].train_loss and all(r.valid_loss >= 0 for r in curve)
