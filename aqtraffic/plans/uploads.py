@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import uploads as U
 from ..session import new_output_dir
 from ..sources.files import sink_parquet
-from ..sources.tables import read_parquet
+from ..sources.keyed import merge_keyed, read_keyed
 from .common import raw
 from .reference_sql import with_ctes
 
@@ -25,38 +26,33 @@ def upload_pivot_strict(spark: SparkSession, folder: str, out_dir: str | None =
     return wide
 
 
-def merge_into(spark: SparkSession, uploads: DataFrame, target: str) -> DataFrame:
+#: Buckets of a merged table; a table keeps the number it was begun with. A bucket should fit into a task.
+BUCKETS = 32
+
+
+def merge_into(spark: SparkSession, uploads: DataFrame, target: str, buckets: int = BUCKETS) -> DataFrame:
     """Merge uploads into the readings table kept under ``target``; returns the current rows.
 
-    The table is a series of versions ``target/version=N``; each merge reads the latest,
-    folds the uploads in and writes the next one, so a failed merge leaves the last version
-    intact. Conflicting keys are kept in the state (with their winning upload) and listed
-    in ``target/quarantine``.
+    Only the buckets of locations and months that the uploads touch are rewritten. Keys with conflicting values
+    stay in the table's state, where a later upload can settle them; see :func:`merge_quarantine`.
     """
-    versions = _versions(spark, target)
-    state = read_parquet(spark, f"{target}/version={versions[-1]}") if versions else None
-    new_version = (versions[-1] + 1) if versions else 0
-    merged = U.merge_state(state, uploads)
-    path = f"{target}/version={new_version}"
-    sink_parquet(merged, path)
-    current = read_parquet(spark, path)
-    sink_parquet(U.quarantined_keys(current), f"{target}/quarantine")
-    return U.current_rows(current)
-
-
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+    incoming, invalid = U.merge_candidates(uploads), U.invalid_rows(uploads)
+    place = F.pmod(F.xxhash64("location", F.date_format("ts", "yyyy-MM")), F.lit(buckets))
+    merge_keyed(incoming, f"{target}/state", place, U.combine_states)
+    merge_keyed(invalid, f"{target}/invalid", F.pmod(F.xxhash64("upload_id"), F.lit(buckets)), lambda rows: rows.distinct())
+    return U.current_rows(read_keyed(spark, f"{target}/state", incoming.schema))
+
+
+def merge_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """What merges into ``target`` have kept out of the current rows: unreadable rows, and keys whose last upload has several values."""
+    keys = U.quarantined_keys(read_keyed(spark, f"{target}/state", MERGE_STATE)).withColumn("reason", F.lit("conflicting values"))
+    return keys.unionByName(read_keyed(spark, f"{target}/invalid", INVALID_ROWS), allowMissingColumns=True)
+
+
+MERGE_STATE = ("location string, ts timestamp_ntz, indicator string, value double, latitude double, longitude double, "
+               "upload_id bigint, uploaded_at timestamp_ntz, conflict boolean")
+INVALID_ROWS = ("upload_id bigint, uploaded_at timestamp_ntz, location string, date string, time string, indicator string, "
+                "value double, reason string")
 
 
 def merge_uploads(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
