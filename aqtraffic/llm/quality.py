@@ -3,8 +3,8 @@
 A text's signals (symbols per word, repeated lines, repeated three-word windows, word length) are
 compared with what is usual for its language and source. Each group keeps one mergeable quantile
 sketch per signal; a limit lies well above the group's upper quantiles, so a group of ordinary
-texts loses nothing, however large or small its usual values are. Groups of few documents use the
-merged sketches of their language.
+texts loses next to nothing, however large or small its usual values are. In groups of few documents the
+merged sketches of their language count as well.
 
 Defined cases: a null text has no words and fails the base rule; null ``lang`` or ``source`` form
 groups of their own; repeated rows are judged row by row; a table without rows gives none.
@@ -26,7 +26,7 @@ from .words import blocks, covered, hash_ranges, mix, owners, runs, window_hashe
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 #: Signals with the least distance that counts as unusual, where a group's texts hardly differ.
-SIGNALS = {"symbol_share": 0.1, "dup_line_share": 0.1, "repeat_share": 0.1, "word_length": 1.0}
+SIGNALS = {"symbol_share": 0.01, "dup_line_share": 0.05, "repeat_share": 0.05, "word_length": 0.1}
 _IS_SYMBOL = np.isin(np.arange(256), [ord(c) for c in SYMBOLS])
 
 
@@ -94,20 +94,19 @@ def with_signals(counts: DataFrame) -> DataFrame:
     })
 
 
-def limits(signals: DataFrame, reach: float = 3.0, least_rows: int = 200) -> DataFrame:
+def limits(signals: DataFrame, reach: float = 3.0, alike: int = 100) -> DataFrame:
     """The highest usual value of each signal per ``lang`` and ``source``.
 
-    The limit is the upper quartile plus ``reach`` times its distance from the median, or
-    the least distance of ``SIGNALS``. Sketches are merged per language for groups of
-    fewer than ``least_rows`` documents.
+    The limit is what 85 in 100 of the group's texts stay below, plus ``reach`` times its distance from the
+    median (or the least distance of ``SIGNALS``). The fewer documents a group has, the more its language's
+    merged sketch counts beside its own: both weigh the same at ``alike`` documents.
     """
     sketches = signals.groupBy("lang", "source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(s).alias(s) for s in SIGNALS))
     per_lang = sketches.groupBy(F.col("lang").alias("of_lang")).agg(*(F.kll_merge_agg_double(s).alias(f"lang_{s}") for s in SIGNALS))
-    both = sketches.join(per_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
+    both = sketches.join(per_lang, F.col("lang").eqNullSafe(F.col("of_lang"))).withColumn("own", F.col("n") / (F.col("n") + alike))
 
     def limit(signal: str):
-        sketch = F.when(F.col("n") >= least_rows, F.col(signal)).otherwise(F.col(f"lang_{signal}"))
-        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
+        middle, high = (F.col("own") * F.kll_sketch_get_quantile_double(signal, F.lit(q)) + (1 - F.col("own")) * F.kll_sketch_get_quantile_double(f"lang_{signal}", F.lit(q)) for q in (0.5, 0.85))
         return (high + reach * F.greatest(high - middle, F.lit(SIGNALS[signal]))).alias(f"most_{signal}")
 
     return both.select(F.col("lang").alias("in_lang"), F.col("source").alias("in_source"), *map(limit, SIGNALS))

@@ -9,8 +9,8 @@ Pivots are a sample of bounded size and only steer the search; the result is exa
 Crowded annuli are split over several tasks, so a vector that a third of the rows repeat does no harm.
 
 Defined cases: vectors that are null, or hold null or non-finite components, take no part; shorter
-vectors count as padded with zeros; ties go to the smaller id; a row never matches its own id; queries
-with fewer than ``k`` candidates get all; a table without rows gives none.
+vectors count as padded with zeros; ties go to the smaller id; a row never matches its own id; equal rows
+count once, and of different rows that share an id the one with the least vector asks; queries with fewer than ``k`` candidates get all; a table without rows gives none.
 """
 
 from __future__ import annotations
@@ -95,7 +95,7 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 25
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ``is_query`` is a condition on ``id``."""
     spark = vectors.sparkSession
     rows, dimensions = whole_vectors(vectors, scale, id_column, vector_column)
-    rows = kept(rows, "vectors")
+    rows = kept(rows.distinct(), "vectors")
     pivots = _matrix(rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).toArrow().column("vector"), dimensions) if dimensions else np.zeros((0, 0), np.int64)
     if not len(pivots):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
@@ -146,7 +146,7 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 25
         return asked.groupBy("annulus", "part").cogroup(indexed.groupBy("annulus", "part")).applyInArrow(compare, FOUND)
 
     by_rank = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    queries = placed.where(is_query).select("id", "vector")
+    queries = placed.where(is_query).groupBy("id").agg(F.min("vector").alias("vector"))
     home = kept(search(queries, True), "home-matches")
     least = home.withColumn("rank", F.row_number().over(by_rank)).where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("least"))
     rest = queries.join(least, F.col("id") == F.col("query_id"), "left").select("id", "vector", F.coalesce("least", F.lit(float("-inf"))).alias("least"))

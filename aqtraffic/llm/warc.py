@@ -9,7 +9,7 @@ removes the chunked framing. Archives are gzip files written and read by Spark,
 store; one file is read by one task, and the number of records in a file is bounded.
 
 Defined cases: a null payload is empty; a null id is kept; a null address becomes one made from the id;
-of equal rows, segments are merged into one record; a broken record comes back with ``complete`` false
+rows sharing an id come back each for itself; a broken record comes back with ``complete`` false
 and no payload; a table without rows gives archives without records.
 """
 
@@ -17,11 +17,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import re
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,8 @@ from .tables import column, id_back, id_of, kept, new_folder, read
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 CHUNK = 4096
 RECORDS_A_FILE = 20_000
-RECORD_ID = re.compile(r"<urn:page:(-?\d+)(?:#\d+)?>")
-PARSED = "id long, type string, refers_to long, digest string, origin long, segment int, total long, block binary"
+RECORD_ID = re.compile(r"<urn:page:(-?\d+)(?:#[\d./]+)?>")
+PARSED = "id long, type string, refers_to long, digest string, origin string, segment int, total long, block binary"
 
 
 def payload_digest(payload: bytes) -> str:
@@ -68,11 +70,11 @@ def _record(kind: str, record_id: str, block: bytes, more: dict[str, object]) ->
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r"  # the writer ends each row with a line feed
 
 
-def records(page: int, url: str | None, payload: bytes, refers_to: int | None, segment: int, date: str) -> Iterator[bytes]:
-    """The records of one page, without their last line feed."""
+def records(page: int, capture: str, url: str | None, payload: bytes, refers_to: int | None, segment: int, date: str) -> Iterator[bytes]:
+    """The records of one page, without their last line feed. ``capture`` tells rows apart that share an id."""
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or f"urn:page:{page}")
     common = {"WARC-Date": date, "WARC-Target-URI": target}
-    first = f"<urn:page:{page}>"
+    first = f"<urn:page:{page}#{capture}>"
     about = {**common, "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}"}
     if refers_to is not None:
         about |= {"WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
@@ -89,7 +91,7 @@ def records(page: int, url: str | None, payload: bytes, refers_to: int | None, s
         if k == 1:
             yield _record("response", first, part, {**about, "WARC-Segment-Number": 1})
         else:
-            yield _record("continuation", f"<urn:page:{page}#{k}>", part, {**common, "WARC-Segment-Origin-ID": first, "WARC-Segment-Number": k, **last})
+            yield _record("continuation", f"<urn:page:{page}#{capture}/{k}>", part, {**common, "WARC-Segment-Origin-ID": first, "WARC-Segment-Number": k, **last})
 
 
 def write_archives(pages: DataFrame, path: str, segment: int = 1 << 20, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
@@ -103,13 +105,14 @@ def write_archives(pages: DataFrame, path: str, segment: int = 1 << 20, least_by
     told = rows.withColumn("digest", digest).join(stored, F.col("digest") == F.col("of"), "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, rows = TaskContext.get().partitionId(), itertools.count()
         for batch in batches:
             ids, urls, payloads, stored = (batch.column(c) for c in ("id", "url", "payload", "stored"))
             for at in range(0, len(ids), 500):
                 out = []
                 for k in range(at, min(at + 500, len(ids))):
                     page, other = ids[k].as_py(), stored[k].as_py()
-                    out += records(page, urls[k].as_py(), payloads[k].as_py(), None if other in (None, page) else other, segment, date)
+                    out += records(page, f"{task}.{next(rows)}", urls[k].as_py(), payloads[k].as_py(), None if other in (None, page) else other, segment, date)
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
     (told.select("id", "url", "payload", "stored").mapInArrow(run, "record binary").select(F.col("record").cast("string"))
@@ -132,9 +135,9 @@ def parse(archive: bytes) -> Iterator[tuple]:
         head = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
         size = int(head["content-length"])
         segment, total = head.get("warc-segment-number"), head.get("warc-segment-total-length")
-        record, origin = _id(head["warc-record-id"]), _id(head.get("warc-segment-origin-id"))
-        yield (record, head["warc-type"], _id(head.get("warc-refers-to")), head.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-               origin if origin is not None else record, int(segment) if segment else None, int(total) if total else None, archive[end + 4: end + 4 + size])
+        record = head["warc-record-id"]
+        yield (_id(record), head["warc-type"], _id(head.get("warc-refers-to")), head.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+               head.get("warc-segment-origin-id", record), int(segment) if segment else None, int(total) if total else None, archive[end + 4: end + 4 + size])
         at = end + 4 + size + 4
 
 
@@ -158,7 +161,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def parsed(segmented: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            schema = pa.schema([("id", pa.int64()), ("type", pa.string()), ("refers_to", pa.int64()), ("digest", pa.string()), ("origin", pa.int64()), ("segment", pa.int32()), ("total", pa.int64()), ("block", pa.binary())])
+            schema = pa.schema([("id", pa.int64()), ("type", pa.string()), ("refers_to", pa.int64()), ("digest", pa.string()), ("origin", pa.string()), ("segment", pa.int32()), ("total", pa.int64()), ("block", pa.binary())])
             for batch in batches:
                 for content in batch.column("content"):
                     rows = [r for r in parse(_unzipped(content.as_py())) if (r[5] is not None) == segmented]
@@ -167,8 +170,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         return files.mapInArrow(run, PARSED)
 
     part = F.struct("segment", "type", "refers_to", "digest", "total", "block")
-    whole = parsed(False).select(F.col("origin").alias("id"), F.array(part).alias("parts"))
-    joined = parsed(True).groupBy(F.col("origin").alias("id")).agg(F.sort_array(F.collect_set(part)).alias("parts"))
+    whole = parsed(False).select("id", F.array(part).alias("parts"))
+    joined = parsed(True).groupBy("id", "origin").agg(F.sort_array(F.collect_set(part)).alias("parts")).drop("origin")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,8 +207,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
                 ["id", "type", "refers_to", "stated", "bytes", "found"])
 
     seen = kept(read_archives(spark, path).mapInArrow(measure, "id long, type string, refers_to long, stated string, bytes long, found string"), "archived")
-    stored = seen.where("type = 'response'").select(F.col("id").alias("stored"), F.col("bytes").alias("stored_bytes"), F.col("found").alias("stored_found")).dropDuplicates(["stored"])
+    stored = seen.where("type = 'response'").select(F.col("id").alias("stored"), F.col("bytes").alias("stored_bytes"), F.col("found").alias("stored_found")).distinct()
     revisit = F.col("type") == "revisit"
-    return seen.join(stored, F.col("refers_to") == F.col("stored"), "left").select(
+    return seen.join(stored, (F.col("refers_to") == F.col("stored")) & (F.col("stated") == F.col("stored_found")), "left").select(
         id_back().alias("page_id"), F.when(revisit, F.col("stored_bytes")).otherwise(F.col("bytes")).alias("payload_bytes"),
         F.when(revisit, F.col("stored_found")).otherwise(F.col("found")).alias("payload_digest"), F.col("type").alias("record_type"), id_back("refers_to").alias("refers_to"))
