@@ -14,34 +14,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqtraffic.llm import packing, quality, simhash, substring, tokens, toxicity
-from aqtraffic.llm.tables import kept, read, row_key
+from aqtraffic.llm.tables import column, kept, read, row_key
 
 
-def _only(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents whose key is in the column ``row``, with that key as ``_row``."""
-    return docs.withColumn("_row", row_key(docs)).join(found.select("row"), F.col("_row") == F.col("row"), "left_semi")
+def _free(docs: DataFrame, name: str) -> str:
+    """A column name that the documents do not have yet."""
+    taken = {c.lower() for c in docs.columns}
+    return next(n for n in (name + "_" * k for k in range(len(taken) + 1)) if n not in taken)
+
+
+def _only(docs: DataFrame, found: DataFrame, once: bool = False) -> DataFrame:
+    """The documents whose key is in the column ``row``; with ``once``, one of each set of equal rows."""
+    key, wanted = _free(docs, "_row"), _free(docs, "_wanted")
+    chosen = docs.withColumn(key, row_key(docs)).join(found.select(F.col("row").alias(wanted)), F.col(key) == F.col(wanted), "left_semi")
+    return (chosen.dropDuplicates([key]) if once else chosen).drop(key)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     found = toxicity.toxicity(docs, read(spark, folder, "labels"), ~toxicity.held_out())
-    return _only(docs, found.where("predicted = 0")).drop("_row")
+    return _only(docs, found.where("predicted = 0"))
 
 
 def without_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     found = quality.quality_verdicts(docs).where("kept")
-    return _only(docs, found).drop("_row")
+    return _only(docs, found)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     found = simhash.near_duplicates(docs, shingle=3, distance=2)
-    return _only(docs, found.where("row = first_row")).dropDuplicates(["_row"]).drop("_row")
+    return _only(docs, found.where("row = first_row"), once=True)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    cut = substring.without_repeats(docs, window=20).select("row", F.col("kept").alias("_text")).where("_text != ''")
-    others = docs.select(row_key(docs).alias("_row"), *(c for c in docs.columns if c not in ("text", "n_chars"))).dropDuplicates(["_row"])
-    joined = others.join(cut, F.col("_row") == F.col("row")).withColumns({"text": F.col("_text"), "n_chars": F.length("_text").cast("long")})
-    return joined.select(*docs.columns)
+    key, found, text = _free(docs, "_row"), _free(docs, "_found"), _free(docs, "_text")
+    cut = substring.without_repeats(docs, window=20).select(F.col("row").alias(found), F.col("kept").alias(text)).where(F.col(text) != "")
+    others = docs.select(row_key(docs).alias(key), *(column(c) for c in docs.columns if c not in ("text", "n_chars"))).dropDuplicates([key])
+    joined = others.join(cut, F.col(key) == F.col(found)).withColumns({"text": F.col(text), "n_chars": F.length(text).cast("long")})
+    return joined.select(*map(column, docs.columns))
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
