@@ -6,9 +6,10 @@ a thousand times weighs no more than once, while an insult that turns up anywher
 are discounted, and the rest goes to the word's family (its first letters), and from there to counts
 that both models share: what is rare in both says nothing about either.
 
-The difference of the two log-likelihoods is taken per word, so long texts score like short ones. A
-text's level is what its two most toxic words both reach; a single odd word is no evidence. The scale
-from level to score is read off the training texts' levels.
+A text's level is the difference of its two log-likelihoods, normalised by its length, so that long texts
+score like short ones. Words that either model could have said are left out of the sum: their small
+differences are chance, and in a long text they would outweigh a few insults. The scale from level to score is
+read off the training texts' levels.
 
 Counts cover all training texts. They are kept by hash in tables of fixed size, which is what the
 tasks that score are sent.
@@ -36,6 +37,8 @@ FAMILY_BITS, WORD_BITS = 20, 22
 #: In bytes of UTF-8.
 FAMILY_LETTERS = 6
 DISCOUNT = 0.75
+#: Log-likelihood ratio of a word up to which it says nothing, and words that every text counts more than it has.
+NEUTRAL, SHORT = 2.5, 20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IS_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
@@ -101,15 +104,10 @@ def log_ratios(family_counts: np.ndarray, word_counts_: np.ndarray, totals: list
     return logs[1] - logs[0]
 
 
-def second_highest(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Of each text's values the second highest (of one value: that value; of none: 0)."""
-    out, some = np.zeros(len(firsts) - 1), np.flatnonzero(np.diff(firsts))
-    if len(some):
-        highest = np.maximum.reduceat(values, firsts[some])
-        top = values == np.repeat(highest, np.diff(firsts)[some])
-        others = np.maximum.reduceat(np.where(top, -np.inf, values), firsts[some])
-        out[some] = np.where((np.add.reduceat(top.astype(np.int64), firsts[some]) > 1) | np.isinf(others), highest, others)
-    return out
+def text_levels(ratios: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Each text's summed log-likelihood ratios beyond ``NEUTRAL``, by the root of its length: chance adds up that fast."""
+    total = np.append(0, np.cumsum(np.maximum(ratios - NEUTRAL, 0)))
+    return (total[firsts[1:]] - total[firsts[:-1]]) / np.sqrt(np.diff(firsts) + SHORT)
 
 
 def levels(texts: DataFrame, families: np.ndarray, words: np.ndarray) -> DataFrame:
@@ -123,7 +121,7 @@ def levels(texts: DataFrame, families: np.ndarray, words: np.ndarray) -> DataFra
             for first, last, data, bounds in blocks(batch):
                 _, family, word, owner = _slots(data, bounds)
                 ratios = log_ratios(families[:, family], words[:, word], totals)
-                level = second_highest(ratios, np.searchsorted(owner, np.arange(len(bounds))))
+                level = text_levels(ratios, np.searchsorted(owner, np.arange(len(bounds))))
                 yield pa.RecordBatch.from_arrays([*(batch.column(n).slice(first, last - first) for n in ("row", "id")), pa.array(level)], ["row", "id", "level"])
 
     return texts.mapInArrow(run, "row long, id long, level double")
@@ -146,7 +144,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, training: Column | None =
     found = kept(levels(texts, families, words), "toxic-levels")
     known = found.join(marks, "id")
     edges = known.agg(F.percentile_approx(F.when(F.col("toxic") == 0, F.col("level")), 0.999, 10_000), F.percentile_approx(F.when(F.col("toxic") == 1, F.col("level")), 0.05, 10_000)).first()
-    gap = max(edges[1] - edges[0], 0.5)
+    gap = max(edges[1] - edges[0], 0.05)
     # the threshold lies a little nearer to toxic texts: new ordinary texts hold words that training has not seen
     middle = edges[0] + 0.6 * gap
     odds = float(np.log(threshold / (1 - threshold)))
