@@ -10,6 +10,7 @@ from ..functions.stats import pearson, pearson_from_sums
 from ..functions.text import collapse_ws
 from ..functions.timefmt import hour_of
 from ..operators import spatial as G
+from ..operators.heat import hotspots, smoothed
 from ..operators.ingest import ingest_boundaries as region_table
 from ..operators.nearest import nearest
 from ..session import new_output_dir
@@ -224,6 +225,17 @@ def density_grid(spark: SparkSession, folder: str, cell_m: float = 500.0) -> Dat
     return G.density_grid(to_utm(_located_points(spark, folder)), cell_m)
 
 
+def traffic_hotspots(spark: SparkSession, folder: str, reach: int = 3, factor: float = 3.0, cell_m: float = 500.0,
+                     out_dir: str | None = None) -> DataFrame:
+    """The hotspots of the smoothed heat map, each with the station nearest to its hottest cell; every cell's heat is written."""
+    out = out_dir or new_output_dir(spark, "traffic_hotspots")
+    sink_parquet(smoothed(density_grid(spark, folder, cell_m), reach), f"{out}/heat")
+    spots = hotspots(read_parquet(spark, f"{out}/heat"), factor)
+    centres = spots.withColumns({"x": (F.col("cell_x") + 0.5) * cell_m, "y": (F.col("cell_y") + 0.5) * cell_m})
+    near = nearest(centres, G.station_candidates(raw(spark, folder, "stations")), ["site_name"])
+    return near.groupBy(*spots.columns).agg(F.min(F.struct("site_name", "distance_meters")).alias("_s")).select(*spots.columns, "_s.*")
+
+
 # ---------------------------------------------------------------- reference statements (DuckDB)
 
 _PX, _PY = utm_sql("c.latitude", "c.longitude")
