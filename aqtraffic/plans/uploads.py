@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +40,12 @@ def merge_into(spark: SparkSession, uploads: DataFrame, target: str, buckets: in
     """
     incoming, invalid = U.merge_candidates(uploads), U.invalid_rows(uploads)
     place = F.pmod(F.xxhash64("location", F.date_format("ts", "yyyy-MM")), F.lit(buckets))
-    merge_keyed(incoming, f"{target}/state", place, U.combine_states)
-    merge_keyed(invalid, f"{target}/invalid", F.pmod(F.xxhash64("upload_id"), F.lit(buckets)), lambda rows: rows.distinct())
+    by_upload = F.pmod(F.xxhash64("upload_id"), F.lit(buckets))
+    with ThreadPoolExecutor(2) as pool:
+        merges = [pool.submit(merge_keyed, incoming, f"{target}/state", place, U.combine_states),
+                  pool.submit(merge_keyed, invalid, f"{target}/invalid", by_upload, DataFrame.distinct)]
+    for merge in merges:
+        merge.result()
     return U.current_rows(read_keyed(spark, f"{target}/state", incoming.schema))
 
 
