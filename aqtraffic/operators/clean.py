@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import FRAME_VALUE_COLUMNS
 from .columns import check_same_columns, null_profile
-from .ordered import BUCKET, forward_fill, row_index
+from .ordered import BUCKET, forward_fill, row_index, time_ranges
 
 ORDER = ["ts", "source", "line_no"]
 CLEAN_COLUMNS = ["row_id", "source", "line_no", "ts", "image_idx", "latitude", "longitude", "altitude"]
@@ -57,16 +59,18 @@ def fill_report(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def clean_traffic_points(typed: DataFrame, split: str = "train", with_row_id: bool = True,
-                         buckets: int | None = None) -> DataFrame:
+                         buckets: int | None = None, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Clean points of one split.
 
     Order is (ts, source, line_no) across all folders; nulls in the value columns take the
     last earlier non-null value; rows equal in ts and the filled values keep only the first
-    in order; ``row_id`` is the gap-free position of kept rows.
+    in order; ``row_id`` is the gap-free position of kept rows. ``keep`` is that of :func:`row_index`.
+
+    Rows of one time share a range, so filling, comparing and numbering all work on one shuffle by range.
     """
-    rows = split_rows(typed, split)
-    filled = forward_fill(rows, ORDER, FRAME_VALUE_COLUMNS, buckets=buckets)
-    return _first_of_equal(filled, ["ts", *FRAME_VALUE_COLUMNS], with_row_id)
+    rows, ranges = time_ranges(split_rows(typed, split), "ts", buckets)
+    filled = forward_fill(rows, ORDER, FRAME_VALUE_COLUMNS, bucket_col=BUCKET, buckets=ranges)
+    return _first_of_equal(filled, [BUCKET, "ts", *FRAME_VALUE_COLUMNS], with_row_id, keep)
 
 
 def clean_traffic_by_source(typed: DataFrame, split: str = "train", buckets: int | None = None) -> DataFrame:
@@ -80,7 +84,8 @@ def clean_traffic_by_source(typed: DataFrame, split: str = "train", buckets: int
     return row_index(kept, ORDER, buckets=buckets).select(*CLEAN_COLUMNS)
 
 
-def _first_of_equal(filled: DataFrame, same: list[str], with_row_id: bool) -> DataFrame:
+def _first_of_equal(filled: DataFrame, same: list[str], with_row_id: bool,
+                    keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Keep the first row in (ts, source, line_no) order of each set of rows equal in ``same``.
 
     A grouped minimum rather than a window: map-side combining collapses a heavily repeated
@@ -92,5 +97,5 @@ def _first_of_equal(filled: DataFrame, same: list[str], with_row_id: bool) -> Da
     if not with_row_id:
         return kept.select(*[c for c in CLEAN_COLUMNS if c in kept.columns],
                            *([BUCKET] if BUCKET in kept.columns else []))
-    numbered = row_index(kept, ORDER, bucket_col=BUCKET)
+    numbered = row_index(kept, ORDER, bucket_col=BUCKET, keep=keep)
     return numbered.select(*CLEAN_COLUMNS)

@@ -19,13 +19,13 @@ READING_COLUMNS = ["location", "ts", "indicator", "value", "latitude", "longitud
 def latest_delivery(frames: DataFrame, keys=("source", "line_no"), order="arrived_at") -> DataFrame:
     """One row per key: the delivery with the latest ``arrived_at``.
 
-    A hash aggregate with map-side combining, so a key delivered many times never gathers
-    its copies in one place. Ties on ``arrived_at`` are broken by the whole row, which keeps
-    the result the same on every run.
+    Rows meet by key before they are compared: few are copies, so combining them in the tasks that
+    read them would only sort every row once more. Ties on ``arrived_at`` are broken by the whole
+    row, which keeps the result the same on every run.
     """
     others = [c for c in frames.columns if c not in keys]
     packed = F.struct(F.col(order).alias("_o"), *[F.col(c) for c in others if c != order])
-    best = frames.groupBy(*keys).agg(F.max(packed).alias("_best"))
+    best = frames.repartition(*keys).groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) if c != order else F.col("_best._o").alias(c)
                                 for c in others]).select(*frames.columns)
 

@@ -36,7 +36,11 @@ def write_clean_points(spark: SparkSession, folder: str, split: str, out: str) -
     sink_parquet(split_frames(spark, folder, split), f"{out}/typed")
     typed = read_parquet(spark, f"{out}/typed")
     C.check_folder_columns(typed, split)
-    sink_parquet(C.clean_traffic_points(typed, split), f"{out}/points")
+
+    def keep(placed: DataFrame) -> DataFrame:
+        return read_parquet(spark, sink_parquet(placed, f"{out}/placed"))
+
+    sink_parquet(C.clean_traffic_points(typed, split, keep=keep), f"{out}/points")
     points = read_parquet(spark, f"{out}/points")
     sink_parquet(C.fill_report(C.split_rows(typed, split), points).coalesce(1), f"{out}/null_report")
 

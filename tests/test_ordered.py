@@ -1,10 +1,12 @@
 """Range-bucketed ordered scans agree with a single sorted pass, at several bucket counts."""
 
 import random
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
 
+from aqtraffic.operators.clean import clean_traffic_points
 from aqtraffic.operators.ordered import forward_fill, row_index, running_sum
 
 
@@ -60,3 +62,22 @@ def test_hot_key_is_split(spark):
     sizes = [r["count"] for r in out.groupBy("_range").count().collect()]
     assert max(sizes) < 100
     assert sorted(r.pos for r in out.collect()) == list(range(300))
+
+
+@pytest.mark.parametrize("buckets", [2, 3, 8])
+def test_cleaning_moves_points_once(spark, buckets):
+    rnd = random.Random(buckets)
+    start = datetime(1900, 1, 1, 9)
+    rows = [("a", "train", i, start + timedelta(seconds=rnd.randint(0, 30)), rnd.choice([None, 1, 2]), rnd.choice([None, 17.4]), 78.3, None)
+            for i in range(300)]
+    typed = spark.createDataFrame(rows, "source string, split string, line_no long, ts timestamp_ntz, image_idx long, latitude double, longitude double, altitude double")
+    want, last, seen = [], [None, None], set()
+    for r in sorted(rows, key=lambda r: (r[3], r[2])):
+        last = [r[4] or last[0], r[5] or last[1]]
+        if (r[3], *last) not in seen:
+            seen.add((r[3], *last))
+            want.append((len(want), r[2], *last))
+    got = clean_traffic_points(typed, buckets=buckets).orderBy("row_id")
+    assert [(r.row_id, r.line_no, r.image_idx, r.latitude) for r in got.collect()] == want
+    plan = clean_traffic_points(typed, with_row_id=False, buckets=buckets)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the points, and the last values of each range
