@@ -68,6 +68,17 @@ def test_lstm_size():
     assert L.n_weights(L.LstmConfig()) == 31901
 
 
+def test_lstm_shards_are_averaged_before_they_are_fetched(spark):
+    rows = spark.range(60).selectExpr("id AS ts_second", "array(array(id / 60D)) AS x", "id / 60D AS label")
+    cfg = L.LstmConfig(units1=2, units2=2, dense_units=2, steps=1)
+    weights = L.init_weights(cfg, 1).astype(L.PRECISION)
+    states = {t: (weights, np.zeros_like(weights), np.zeros_like(weights), 0) for t in (0, 1)}
+    data = L.shard_rows(rows.where("ts_second % 5 > 0"), rows.where("ts_second % 5 = 0"), 4)
+    merged = L.run_epoch(data, states, {0: cfg, 1: cfg}, 1, 42)
+    assert sorted(r["trial"] for r in merged) == [0, 1]
+    assert all(len(r["weights"]) == 4 * L.n_weights(cfg) and r["train_loss"] > 0 and r["valid_loss"] > 0 for r in merged)
+
+
 def test_lstm_learns_planted_signal(spark):
     rng = np.random.default_rng(0)
     rows = []
