@@ -4,6 +4,9 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from aqtraffic.operators import hourly as H
 
 POINTS_SCHEMA = "source string, line_no long, ts timestamp_ntz"
@@ -70,3 +73,12 @@ def test_group_count_closed_form_matches_join(spark):
     per_hour = Counter(row["hour"] for row in rows)
     assert all(row["traffic_count"] == per_hour[row["hour"]] for row in rows)
     assert sum(_brute(points, readings).values()) == len(rows)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_hour_join_carries_columns_of_the_points(spark, broadcast_rows):
+    points, readings, p, r = _frames(spark)
+    stamped = p.withColumn("stamp", F.concat("source", F.lit(":"), "line_no"))
+    rows = H.hour_join(stamped, r, broadcast_rows=broadcast_rows, salt=3, carry=["stamp"]).collect()
+    assert all(row["stamp"] == f"{row['source']}:{row['line_no']}" for row in rows)
+    assert len(rows) == sum(_brute(points, readings).values())
