@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import clean as C
 from ..operators.ingest import ingest_air_readings, ingest_stations, ingest_traffic_frames
+from ..schemas import FRAME_VALUE_COLUMNS
 from ..sources.files import sink_parquet
 from ..sources.tables import read_parquet, read_table
 from .saved import saved_step
@@ -32,8 +33,10 @@ def split_frames(spark: SparkSession, folder: str, split: str) -> DataFrame:
 def write_clean_points(spark: SparkSession, folder: str, split: str, out: str) -> None:
     """The clean points of one split, with a report of nulls before and after filling."""
     # The typed split feeds three passes (column check, cleaning, null report); writing it once
-    # costs one scan and one de-duplication shuffle instead of three.
-    sink_parquet(split_frames(spark, folder, split), f"{out}/typed")
+    # costs one scan and one de-duplication shuffle instead of three. None of them reads the raw
+    # time text or the arrival, which would fill a third of the file.
+    typed = split_frames(spark, folder, split).select("source", "split", "line_no", "ts", *FRAME_VALUE_COLUMNS)
+    sink_parquet(typed, f"{out}/typed")
     typed = read_parquet(spark, f"{out}/typed")
     C.check_folder_columns(typed, split)
 
