@@ -60,6 +60,14 @@ def test_hour_join_broadcast_matches_brute_force(spark):
     assert got == _brute(points, readings)
 
 
+def test_large_hour_join_deals_out_points_of_one_file(spark, monkeypatch):
+    monkeypatch.setattr(H, "HOUR_JOIN_TASK_ROWS", 10)
+    points, readings, p, r = _frames(spark)
+    joined = H.hour_join(H.deal_out_points(p.coalesce(1), r), r)
+    assert joined.select(F.spark_partition_id()).distinct().count() > 4
+    assert Counter(tuple(row) for row in joined.collect()) == _brute(points, readings)
+
+
 def test_hour_join_salted_matches_brute_force(spark):
     points, readings, p, r = _frames(spark)
     got = Counter(tuple(row) for row in H.hour_join(p, r, broadcast_rows=0, salt=4).collect())
