@@ -193,8 +193,8 @@ def test_saved_models_score_without_training(spark, monkeypatch, tmp_path):
     assert scored.count() >= sum(r.rows for r in first if r.model == "forest") > 0
 
 
-def test_several_tasks_write_the_scores_of_many_uploads(spark, monkeypatch, tmp_path):
-    """Every upload has its folder, and several tasks make them."""
+def test_scores_of_many_uploads_are_read_from_few_files(spark, monkeypatch, tmp_path):
+    """Every upload has its folder, several tasks make them, and reading the scores does not visit them."""
     from aqtraffic.plans import scoring
     n = 40
     made = spark.range(n).selectExpr("id upload_id", "'Old Market' location", "timestamp_ntz'2019-07-11 08:00:00' ts", "1.0D forest_pm25",
@@ -204,7 +204,7 @@ def test_several_tasks_write_the_scores_of_many_uploads(spark, monkeypatch, tmp_
     monkeypatch.setattr(scoring, "saved_step", lambda spark, folder, step, settings, make, tables: make(str(tmp_path)) or str(tmp_path))
     spark.range(1).write.parquet(f"{tmp_path}/in/uploads.parquet")
     scores = scoring.score_uploads(spark, f"{tmp_path}/in")
-    assert sorted(r.upload_id for r in scores.collect()) == list(range(n))
+    assert sorted(r.upload_id for r in scores.collect()) == list(range(n)) and len(scores.inputFiles()) < n / 4
     files = [f for f in os.listdir(f"{tmp_path}/scores") if f.startswith("upload_id=")]
     assert len(files) == n
     tasks = {part.split("-")[1] for f in files for part in os.listdir(f"{tmp_path}/scores/{f}") if part.startswith("part-")}
