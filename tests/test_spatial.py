@@ -1,5 +1,6 @@
 """Nearest neighbours and polygon containment against brute force."""
 
+import glob
 import math
 import random
 
@@ -10,6 +11,7 @@ from aqtraffic.operators import nearest as nearest_module
 from aqtraffic.operators import spatial as G
 from aqtraffic.operators.nearest import nearest
 from aqtraffic.plans import space
+from aqtraffic.sources.files import csv_text, sink_csv_lines, sink_points_wkt
 
 from .conftest import assert_same_rows, duck
 
@@ -99,3 +101,42 @@ def test_density_grid_counts(spark):
 
 def test_nearest_sensor_of_a_register(spark, sf0001):
     assert_same_rows(space.grid_nearest_station(spark, sf0001), duck(sf0001), space.GRID_NEAREST_STATION_SQL)
+
+
+def _lines(folder) -> list[list[str]]:
+    return [open(f, encoding="utf-8", newline="").read().split("\n")[:-1] for f in sorted(glob.glob(f"{folder}/part-*"))]
+
+
+def test_pm25_match_text_holds_the_returned_rows(spark, odd, tmp_path):
+    rows = space.traffic_nearest_pm25(spark, odd, out_dir=str(tmp_path / "out"))
+    sink_points_wkt(rows, str(tmp_path / "whole"))
+    (header, *got), whole = _lines(tmp_path / "out/traffic_pm25_joined")[0], _lines(tmp_path / "whole")
+    assert header == ",".join([*rows.columns, "geometry"]) == whole[0][0]
+    assert len(got) == rows.count() > 0
+    assert sorted(got) == sorted(line for file in whole for line in file[1:])
+    # The join itself is not stored a second time as a table.
+    assert not (tmp_path / "out/traffic_pm25_joined_table").exists()
+
+
+@pytest.mark.parametrize("sent", [100, 0])
+def test_readings_of_a_crowded_position_are_joined_by_many_tasks(spark, sent, tmp_path):
+    # Made-up points and readings: nearly all at one position, some points without any.
+    near = spark.range(60).selectExpr("'a' source", "id line_no", "if(id % 10 = 9, null, if(id = 0, 2D, 1D)) reading_latitude",
+                                      "if(id % 10 = 9, null, 1D) reading_longitude")
+    readings = spark.range(50).selectExpr("if(id = 0, 2D, 1D) reading_latitude", "1D reading_longitude", "if(id % 7 = 0, 'x, \"y\"', null) location")
+    found = space.with_readings(near, readings, sent=sent, task_rows=100)
+    counts = {r["line_no"]: r["count"] for r in found.groupBy("line_no").count().collect()}
+    assert counts == {i: 1 if i % 10 == 9 or i == 0 else 49 for i in range(60)}
+    parts = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(parts) > 5 and max(parts) < found.count() / 3
+    path = sink_csv_lines(found, csv_text("location", "line_no"), ["location", "line_no"], str(tmp_path / "text"))
+    files = [f for f in _lines(path) if f]
+    assert len(files) == len(parts) and all(f[0] == "location,line_no" and f.count(f[0]) == 1 for f in files)
+    back = spark.read.option("header", "true").option("escape", '\\').csv(path)
+    assert back.count() == found.count()
+    assert {r[0] for r in back.select("location").distinct().collect()} == {None, 'x, "y"'}
+
+
+def test_finished_lines_of_no_rows_are_a_header(spark, tmp_path):
+    path = sink_csv_lines(spark.range(0), csv_text("id"), ["id"], str(tmp_path / "none"))
+    assert _lines(path) == [["id"]]
