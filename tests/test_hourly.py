@@ -68,6 +68,18 @@ def test_large_hour_join_deals_out_points_of_one_file(spark, monkeypatch):
     assert Counter(tuple(row) for row in joined.collect()) == _brute(points, readings)
 
 
+def test_points_of_one_hour_are_dealt_out_by_their_joined_rows(spark, monkeypatch):
+    monkeypatch.setattr(H, "HOUR_JOIN_TASK_ROWS", 100)
+    _, _, p, r = _frames(spark)
+    same_time = F.lit("2019-07-11 09:00:00").cast("timestamp_ntz")
+    p, r = p.withColumn("ts", same_time), r.withColumn("ts", same_time)
+    counted = H.attach_group_count(p.withColumn("hour", F.hour("ts")), p, r)
+    joined = H.hour_join(H.deal_out_points(counted.coalesce(1), r), r, carry=["traffic_count"])
+    rows = p.count() * r.count()
+    assert [tuple(x) for x in joined.groupBy("traffic_count").count().collect()] == [(rows, rows)]
+    assert joined.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_hour_join_salted_matches_brute_force(spark):
     points, readings, p, r = _frames(spark)
     got = Counter(tuple(row) for row in H.hour_join(p, r, broadcast_rows=0, salt=4).collect())
